@@ -2,41 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sub-groups a chain is split into before ranking, so one very deep chain
-# (a broad index fund can hold a large share of all quotes) spreads over
-# several tasks.
-CHAIN_SALTS = 16
+from volpanel.operators.ranking import top_k_per_group
 
 CONTRACT_ORDER = ["expiration", "strike", "call_put"]
 
 
-def nth_contract(chain: DataFrame, index: int = 10, salts: int = CHAIN_SALTS) -> DataFrame:
+def nth_contract(chain: DataFrame, index: int = 10) -> DataFrame:
     """The contract at 0-based position ``index`` of each (date, act_symbol) chain.
 
     Contracts are ordered by expiration, strike, call_put (byte order, case
     sensitive) and then the remaining columns; exact repeated rows count
-    once.  Chains with at most ``index`` contracts give no row.
-
-    Two-phase top-k: every chain is split into ``salts`` sub-chains by a hash
-    of the whole row; each sub-chain keeps its first ``index + 1`` contracts,
-    and the survivors (at most ``salts * (index + 1)`` per chain) are ranked
-    again per chain.  The result is exact, and no task holds a whole deep
-    chain.
+    once.  Chains with at most ``index`` contracts give no row.  A broad index
+    fund can hold a large share of all quotes in deep chains, so the ranking
+    is the two-phase top-k of ``top_k_per_group``.
     """
     cols = chain.columns
     rest = [c for c in cols if c not in ("date", "act_symbol", *CONTRACT_ORDER)]
-    order = ([F.col(c).asc_nulls_first() for c in CONTRACT_ORDER]
-             + [F.col(c).asc_nulls_first() for c in rest])
-    k = index + 1
-    distinct = chain.dropDuplicates()
-    salted = distinct.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)))
-    w_sub = Window.partitionBy("date", "act_symbol", "_salt").orderBy(*order)
-    survivors = (salted.withColumn("_rank", F.row_number().over(w_sub))
-                 .where(F.col("_rank") <= k).drop("_rank", "_salt"))
-    w_chain = Window.partitionBy("date", "act_symbol").orderBy(*order)
-    return (survivors.withColumn("_rank", F.row_number().over(w_chain))
-            .where(F.col("_rank") == k).drop("_rank"))
+    order = [F.col(c).asc_nulls_first() for c in CONTRACT_ORDER + rest]
+    ranked = top_k_per_group(chain.dropDuplicates(), ["date", "act_symbol"], order, index + 1,
+                             rank_col="_rank")
+    return ranked.where(F.col("_rank") == index + 1).select(*cols)

@@ -49,7 +49,8 @@ def cumulative_split_factor(factors: DataFrame) -> DataFrame:
     return factors.withColumn("cumulative_factor", F.product("factor").over(later_first))
 
 
-def _multiplier_by_stacking(rows: DataFrame, factors: DataFrame, keep: list[str]) -> DataFrame:
+def _multiplier_by_stacking(rows: DataFrame, factors: DataFrame, keep: list[str],
+                            partitions: int | None = None) -> DataFrame:
     """Attach ``multiplier`` to ``rows`` (one row per symbol and date) using stacked splits."""
     bar_rows = rows.select(*keep, F.lit(0).alias("_kind"), F.lit(1.0).alias("_factor"))
     split_rows = factors.select(
@@ -62,6 +63,8 @@ def _multiplier_by_stacking(rows: DataFrame, factors: DataFrame, keep: list[str]
                    .orderBy(F.col("date").desc(), F.col("_kind").asc())
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     stacked = bar_rows.unionByName(split_rows)
+    if partitions:
+        stacked = stacked.repartition(partitions, "act_symbol")
     return (stacked.withColumn("multiplier", F.product("_factor").over(later_first))
             .where(F.col("_kind") == 0).drop("_kind", "_factor"))
 
@@ -80,7 +83,8 @@ def _apply_multiplier(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False) -> DataFrame:
+def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False,
+                  partitions: int | None = None) -> DataFrame:
     """Split-adjust every bar: prices / m rounded to cents, volume * m rounded.
 
     ``splits`` are raw split records (factors are derived here).  One row per
@@ -91,12 +95,13 @@ def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False)
     the per-symbol scan, leaving the result partitioned by symbol for the
     windows that usually follow.  Otherwise the multiplier is computed on the
     distinct (symbol, date) keys, so copies never crowd one symbol's task,
-    and joined back on the full key.
+    and joined back on the full key.  ``partitions`` fixes the number of
+    symbol partitions of the scan (otherwise adaptive execution sizes them).
     """
     factors = split_factors(splits)
     if unique_keys:
-        with_m = _multiplier_by_stacking(bars, factors, bars.columns)
+        with_m = _multiplier_by_stacking(bars, factors, bars.columns, partitions)
         return _apply_multiplier(with_m)
     keys = bars.select("act_symbol", "date").distinct()
-    mult = _multiplier_by_stacking(keys, factors, ["act_symbol", "date"])
+    mult = _multiplier_by_stacking(keys, factors, ["act_symbol", "date"], partitions)
     return _apply_multiplier(bars.join(mult, ["act_symbol", "date"], "left"))

@@ -34,10 +34,23 @@ from volpanel.sources.indices import index_series_long
 from volpanel.sources.market import read_daily_bars, read_index_history, read_stock_splits
 
 
+def symbol_partitions(spark: SparkSession) -> int:
+    """Partition count for per-symbol work: the session's shuffle partition setting."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def complete_bars(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Copies removed, split-adjusted, complete symbols only; one row per (symbol, date)."""
+    """Copies removed, split-adjusted, complete symbols only; one row per (symbol, date).
+
+    The split scan hash-partitions the bars by symbol into the configured
+    number of shuffle partitions.  The indicator windows are heavy per row
+    but light per byte, so the explicit count keeps adaptive execution from
+    folding a small panel into one task; every later per-symbol step reuses
+    this partitioning.
+    """
     distinct = drop_copies(bars)
-    adjusted = adjust_splits(distinct, splits, unique_keys=True)
+    adjusted = adjust_splits(distinct, splits, unique_keys=True,
+                             partitions=symbol_partitions(bars.sparkSession))
     return remove_incomplete_symbols(adjusted, bounds=date_bounds(bars))
 
 
