@@ -271,7 +271,9 @@ def dbscan_grid(points: DataFrame, params: DataFrame, coords: Sequence[str] = PC
     keys = ["eps_step", "min_samples"]
     pts = distinct_points(points, coords).cache()
     max_eps = params.agg(F.max("eps")).first()[0]
-    pairs = neighbour_pairs(pts, float(max_eps), coords)
+    # A grid without any radius (too few points to measure one) links nothing:
+    # every point is noise in every cell.
+    pairs = neighbour_pairs(pts, float(max_eps) if max_eps is not None else 0.0, coords)
     # Parameter rows are few (a search grid); broadcasting them is bounded.
     grid = F.broadcast(params.select(*keys, "eps"))
     cell_pairs = pairs.join(grid, F.col("dist") <= F.col("eps")).select(
