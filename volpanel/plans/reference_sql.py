@@ -14,7 +14,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_INCLUDE = re.compile(r"\{\{([\w/]+)\}\}")
 
 
 def _strip_comments(text: str) -> str:
