@@ -14,16 +14,24 @@ A NaN input makes that row and every later row NaN, as the recursion would.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+# Code of this module runs inside Python workers; ship it by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def ewm_alpha(span: float) -> float:
     return 2.0 / (span + 1.0)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volpanel.functions.numeric import NAN, col_, quantile_from_sorted
@@ -96,3 +96,61 @@ def quantiles_of_sorted(arr: Column, n: int, q: float) -> Column:
     """Linear quantile ``q`` of a sorted ``n``-array; NaN if the frame held a NaN."""
     return F.when(F.isnan(F.element_at(arr, n)), F.lit(NAN)).otherwise(
         quantile_from_sorted(arr, n, q))
+
+
+class FrameStats:
+    """Window aggregates of one dependency level, each computed exactly once.
+
+    Spark evaluates every occurrence of a window expression separately, so
+    an expression that repeats a rolling mean (a guard, an IEEE division)
+    would repeat the frame scan.  Here each aggregate of (function, input
+    column, frame) is registered once under a stable name; ``apply`` adds
+    them all in one window step, and the formulas that use them are plain
+    projections over those columns.
+    """
+
+    def __init__(self, w: WindowSpec | None = None):
+        self.w = w or symbol_window()
+        self.exprs: dict[str, Column] = {}
+
+    def _register(self, name: str, expr: Column) -> Column:
+        if name not in self.exprs:
+            self.exprs[name] = expr
+        return F.col(name)
+
+    def agg(self, fn: str, x: str, n: int) -> Column:
+        """``fn`` over the last ``n`` rows (no guard)."""
+        return self._register(f"_w_{fn}_{x}_{n}", getattr(F, fn)(F.col(x)).over(last_rows(n, self.w)))
+
+    def run(self, fn: str, x: str) -> Column:
+        """``fn`` from the symbol's first row to the current row."""
+        return self._register(f"_w_{fn}_{x}_run", getattr(F, fn)(F.col(x)).over(running(self.w)))
+
+    def lag(self, x: str, k: int = 1) -> Column:
+        return self._register(f"_w_lag_{x}_{k}", F.lag(x, k).over(self.w))
+
+    def lead(self, x: str, k: int = 1) -> Column:
+        return self._register(f"_w_lead_{x}_{k}", F.lead(x, k).over(self.w))
+
+    def full(self, x: str, n: int) -> Column:
+        """True when the last ``n`` rows all hold a non-null ``x``."""
+        return self.agg("count", x, n) == n
+
+    def rolling(self, fn: str, x: str, n: int) -> Column:
+        """``fn`` over the last ``n`` rows, null unless all ``n`` are non-null."""
+        return F.when(self.full(x, n), self.agg(fn, x, n))
+
+    def rolling_min(self, x: str, n: int) -> Column:
+        """Rolling minimum that is NaN when the frame holds a NaN (like the other statistics)."""
+        return F.when(self.full(x, n), F.when(F.isnan(self.agg("max", x, n)), F.lit(NAN))
+                      .otherwise(self.agg("min", x, n)))
+
+    def rolling_sorted(self, x: str, n: int) -> Column:
+        """Sorted array of the last ``n`` values, null unless all are non-null."""
+        return F.when(self.full(x, n), F.sort_array(self.agg("collect_list", x, n)))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """``df`` with every registered aggregate as a column (one window step)."""
+        if not self.exprs:
+            return df
+        return df.select("*", *[e.alias(name) for name, e in self.exprs.items()])

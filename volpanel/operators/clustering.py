@@ -20,12 +20,15 @@ round.
 
 from __future__ import annotations
 
+import sys
+
 import itertools
 import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -36,6 +39,11 @@ from pyspark.sql import types as T
 from volpanel.operators.profiles import one_row_join
 from volpanel.session import checkpoint
 
+# Code of this module runs inside Python workers; ship it by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 PC_COLS = ["PC1", "PC2", "PC3"]
 
 

@@ -35,10 +35,7 @@ from pyspark.sql import functions as F
 
 from volpanel.functions.ewm import add_ewm_columns
 from volpanel.functions.numeric import NAN, ieee_div, ieee_log, ieee_sqrt
-from volpanel.functions.windows import (
-    quantiles_of_sorted, rolling_max, rolling_mean, rolling_min, rolling_sorted,
-    rolling_std, rolling_sum, rolling_var, running, symbol_window,
-)
+from volpanel.functions.windows import FrameStats, quantiles_of_sorted, symbol_window
 
 WINDOWS = (10, 30, 90)
 
@@ -83,6 +80,10 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
 
     ``bars`` needs act_symbol, date, open, high, low, close, volume and at
     most one row per (act_symbol, date).  Row count is unchanged.
+
+    Each level first adds its window aggregates as columns (every distinct
+    aggregate once, see ``FrameStats``) and then computes the formulas as a
+    plain projection over them.
     """
     g = set(groups)
     unknown = g - set(CORE_GROUPS) - set(EXTRA_GROUPS)
@@ -91,102 +92,110 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
     windows = tuple(windows)
     w = symbol_window()
     o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
-    prev_close = F.lag("close").over(w)
 
     need_r = bool(g & {"log_returns", "vol_macd", "moments", "quantiles", "yz", "yz_lag"})
     need_tp = bool(g & {"cci", "vwap", "cum_vwap"})
     need_pk = bool(g & {"parkinson", "parkinson_daily"})
     need_yz = bool(g & {"yz", "yz_lag"})
+    need_pc = need_r or bool(g & {"rsi", "atr", "obv"}) or need_yz
 
     # Level 1: values of a row and its predecessor.
+    s1 = FrameStats(w)
+    pc = s1.lag("close") if need_pc else None
+    po = s1.lag("open") if need_yz else None
+    df = s1.apply(bars)
     lvl1: dict[str, Column] = {}
     if need_r:
-        lvl1["log_returns"] = ieee_log(ieee_div(c, prev_close))
+        lvl1["log_returns"] = ieee_log(ieee_div(c, pc))
     if need_tp:
         lvl1["_tp"] = (h + lo + c) / 3
+        lvl1["_tpv"] = (h + lo + c) / 3 * v
     if "cmf" in g:
         lvl1["_mfv"] = ieee_div(c - lo, h - lo) * v
     if need_pk:
         lvl1["_pk"] = F.pow(ieee_log(ieee_div(h, lo)), 2) * F.lit(PARKINSON_CONSTANT)
     if "rsi" in g:
-        delta = c - prev_close
+        delta = c - pc
         lvl1["_gain"] = (F.when(F.isnan(delta), F.lit(NAN)).when(delta > 0, delta)
                          .otherwise(F.lit(0.0)))
         lvl1["_loss"] = (F.when(F.isnan(delta), F.lit(NAN)).when(delta < 0, -delta)
                          .otherwise(F.lit(0.0)))
     if "atr" in g:
-        lvl1["_tr"] = F.greatest(h - lo, F.abs(h - prev_close), F.abs(lo - prev_close))
+        lvl1["_tr"] = F.greatest(h - lo, F.abs(h - pc), F.abs(lo - pc))
     if "obv" in g:
-        lvl1["_vdir"] = (F.when(c > prev_close, v).when(c < prev_close, -v)
-                         .otherwise(F.lit(0).cast("long")))
+        lvl1["_vdir"] = (F.when(c > pc, v).when(c < pc, -v).otherwise(F.lit(0).cast("long")))
     if need_yz:
-        lvl1["_oc"] = ieee_log(ieee_div(c, F.lag("open").over(w)))
-        lvl1["_co"] = ieee_log(ieee_div(o, prev_close))
-    df = _with(bars, lvl1)
+        lvl1["_oc"] = ieee_log(ieee_div(c, po))
+        lvl1["_co"] = ieee_log(ieee_div(o, pc))
+    df = _with(df, lvl1)
 
-    r = F.col("log_returns")
     # Level 2: rolling statistics of level-1 values.
+    s2 = FrameStats(w)
     lvl2: dict[str, Column] = {}
     if "obv" in g:
-        lvl2["OBV"] = F.sum("_vdir").over(running(w))
+        lvl2["OBV"] = s2.run("sum", "_vdir")
     if "vol_macd" in g:
-        lvl2["vol_12"] = rolling_std(r, 12, w)
-        lvl2["vol_26"] = rolling_std(r, 26, w)
+        lvl2["vol_12"] = s2.rolling("stddev_samp", "log_returns", 12)
+        lvl2["vol_26"] = s2.rolling("stddev_samp", "log_returns", 26)
     if "cum_vwap" in g:
-        lvl2["_cum_tpv"] = F.sum(F.col("_tp") * v).over(running(w))
-        lvl2["_cum_v"] = F.sum(v).over(running(w))
+        lvl2["_cum_tpv"] = s2.run("sum", "_tpv")
+        lvl2["_cum_v"] = s2.run("sum", "volume")
     if "bollinger" in g:
-        lvl2["BB_Middle_20"] = rolling_mean(c, 20, w)
-        lvl2["_bb_std"] = rolling_std(c, 20, w)
+        lvl2["BB_Middle_20"] = s2.rolling("avg", "close", 20)
+        lvl2["_bb_std"] = s2.rolling("stddev_samp", "close", 20)
     if "ichimoku" in g:
         for k in (9, 26, 52):
-            lvl2[f"_mid_{k}"] = (rolling_max(h, k, w) + rolling_min(lo, k, w)) / 2
+            lvl2[f"_mid_{k}"] = (s2.rolling("max", "high", k) + s2.rolling_min("low", k)) / 2
     for n in windows:
         if "trend" in g:
-            lvl2[f"SMA_{n}"] = rolling_mean(c, n, w)
+            lvl2[f"SMA_{n}"] = s2.rolling("avg", "close", n)
         if "trend" in g or "std" in g:
-            lvl2[f"STD_{n}"] = rolling_std(c, n, w)
+            lvl2[f"STD_{n}"] = s2.rolling("stddev_samp", "close", n)
         if "rsi" in g:
-            ratio = ieee_div(rolling_mean("_gain", n, w), rolling_mean("_loss", n, w))
+            ratio = ieee_div(s2.rolling("avg", "_gain", n), s2.rolling("avg", "_loss", n))
             lvl2[f"RSI_{n}"] = F.lit(100.0) - ieee_div(F.lit(100.0), F.lit(1.0) + ratio)
         if "atr" in g:
-            lvl2[f"ATR_{n}"] = rolling_mean("_tr", n, w)
+            lvl2[f"ATR_{n}"] = s2.rolling("avg", "_tr", n)
         if "cmf" in g:
-            lvl2[f"CMF_{n}"] = ieee_div(rolling_sum("_mfv", n, w), rolling_sum(v, n, w))
+            lvl2[f"CMF_{n}"] = ieee_div(s2.rolling("sum", "_mfv", n), s2.rolling("sum", "volume", n))
         if "cci" in g:
-            lvl2[f"_tpm_{n}"] = rolling_mean("_tp", n, w)
+            lvl2[f"_tpdev_{n}"] = F.col("_tp") - s2.rolling("avg", "_tp", n)
         if "donchian" in g:
-            lvl2[f"DonchianRange_{n}"] = rolling_max(h, n, w) - rolling_min(lo, n, w)
+            lvl2[f"DonchianRange_{n}"] = s2.rolling("max", "high", n) - s2.rolling_min("low", n)
         if "vwap" in g:
-            vw = ieee_div(rolling_sum(F.col("_tp") * v, n, w), rolling_sum(v, n, w))
-            lvl2[f"VWAP_{n}"] = vw
+            lvl2[f"VWAP_{n}"] = ieee_div(s2.rolling("sum", "_tpv", n), s2.rolling("sum", "volume", n))
         if "moments" in g:
-            lvl2[f"_rmean_{n}"] = rolling_mean(r, n, w)
-            lvl2[f"_rstd_{n}"] = rolling_std(r, n, w)
+            lvl2[f"_dev_{n}"] = F.col("log_returns") - s2.rolling("avg", "log_returns", n)
+            lvl2[f"_rstd_{n}"] = s2.rolling("stddev_samp", "log_returns", n)
         if "quantiles" in g:
-            lvl2[f"_rsorted_{n}"] = rolling_sorted(r, n, w)
+            lvl2[f"_rsorted_{n}"] = s2.rolling_sorted("log_returns", n)
         if need_yz:
             k = yang_zhang_k(n)
-            lvl2[f"YZVol_{n}"] = ieee_sqrt(F.lit(k) * rolling_var("_oc", n, w)
-                                           + F.lit(1 - k) * rolling_var("_co", n, w)
-                                           + rolling_var(r, n, w))
+            lvl2[f"YZVol_{n}"] = ieee_sqrt(F.lit(k) * s2.rolling("var_samp", "_oc", n)
+                                           + F.lit(1 - k) * s2.rolling("var_samp", "_co", n)
+                                           + s2.rolling("var_samp", "log_returns", n))
         if "parkinson" in g:
-            lvl2[f"ParkinsonVol_{n}"] = ieee_sqrt(F.lit(float(n)) * rolling_mean("_pk", n, w))
+            lvl2[f"ParkinsonVol_{n}"] = ieee_sqrt(F.lit(float(n)) * s2.rolling("avg", "_pk", n))
         if "parkinson_daily" in g:
-            lvl2[f"ParkinsonDailyVol_{n}"] = ieee_sqrt(rolling_mean("_pk", n, w))
+            lvl2[f"ParkinsonDailyVol_{n}"] = ieee_sqrt(s2.rolling("avg", "_pk", n))
         if "volume_percentile" in g:
-            lvl2[f"_vsorted_{n}"] = rolling_sorted(v.cast("double"), n, w)
-    df = _with(df, lvl2)
+            lvl2[f"_vsorted_{n}"] = s2.rolling_sorted("_vdbl", n)
+    if "volume_percentile" in g:
+        df = df.withColumn("_vdbl", v.cast("double"))
+    df = _with(s2.apply(df), lvl2)
 
     # Level 3: values built on a row's own window statistic.
     lvl3: dict[str, Column] = {}
     if "vol_macd" in g:
         lvl3["vol_macd_line"] = F.col("vol_12") - F.col("vol_26")
+    if "ichimoku" in g:
+        lvl3["_span_a"] = (F.col("_mid_9") + F.col("_mid_26")) / 2
     for n in windows:
         if "cci" in g:
-            lvl3[f"_tpdev_{n}"] = F.col("_tp") - F.col(f"_tpm_{n}")
+            lvl3[f"_tpabs_{n}"] = F.abs(F.col(f"_tpdev_{n}"))
         if "moments" in g:
-            lvl3[f"_dev_{n}"] = r - F.col(f"_rmean_{n}")
+            lvl3[f"_dev3_{n}"] = F.pow(F.col(f"_dev_{n}"), 3)
+            lvl3[f"_dev4_{n}"] = F.pow(F.col(f"_dev_{n}"), 4)
         if "quantiles" in g:
             arr = F.col(f"_rsorted_{n}")
             lvl3[f"QuantileSpread_{n}_Extreme"] = (quantiles_of_sorted(arr, n, 0.95)
@@ -199,6 +208,7 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
     df = _with(df, lvl3)
 
     # Level 4: window statistics of level-3 values, lags and leads.
+    s4 = FrameStats(w)
     lvl4: dict[str, Column] = {}
     if "bollinger" in g:
         lvl4["BB_Upper_20"] = F.col("BB_Middle_20") + 2 * F.col("_bb_std")
@@ -208,30 +218,29 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
     if "ichimoku" in g:
         lvl4["Tenkan_Sen"] = F.col("_mid_9")
         lvl4["Kijun_Sen"] = F.col("_mid_26")
-        lvl4["Senkou_Span_A"] = F.lag((F.col("_mid_9") + F.col("_mid_26")) / 2, 26).over(w)
-        lvl4["Senkou_Span_B"] = F.lag("_mid_52", 26).over(w)
-        lvl4["Chikou_Span"] = F.lead("close", 26).over(w)
+        lvl4["Senkou_Span_A"] = s4.lag("_span_a", 26)
+        lvl4["Senkou_Span_B"] = s4.lag("_mid_52", 26)
+        lvl4["Chikou_Span"] = s4.lead("close", 26)
     for n in windows:
         if "obv" in g:
-            lvl4[f"OBV_change_{n}"] = F.col("OBV") - F.lag("OBV", n).over(w)
+            lvl4[f"OBV_change_{n}"] = F.col("OBV") - s4.lag("OBV", n)
         if "cci" in g:
-            dev = F.col(f"_tpdev_{n}")
-            lvl4[f"CCI_{n}"] = ieee_div(dev, F.lit(0.015) * rolling_mean(F.abs(dev), n, w))
+            lvl4[f"CCI_{n}"] = ieee_div(F.col(f"_tpdev_{n}"),
+                                        F.lit(0.015) * s4.rolling("avg", f"_tpabs_{n}", n))
         if "vwap" in g:
             lvl4[f"VWAP_deviation_{n}"] = c - F.col(f"VWAP_{n}")
         if "moments" in g:
-            dev = F.col(f"_dev_{n}")
             sd = F.col(f"_rstd_{n}")
-            lvl4[f"Skewness_{n}"] = ieee_div(rolling_mean(F.pow(dev, 3), n, w), F.pow(sd, 3))
-            lvl4[f"Kurtosis_{n}"] = (ieee_div(rolling_mean(F.pow(dev, 4), n, w), F.pow(sd, 4))
+            lvl4[f"Skewness_{n}"] = ieee_div(s4.rolling("avg", f"_dev3_{n}", n), F.pow(sd, 3))
+            lvl4[f"Kurtosis_{n}"] = (ieee_div(s4.rolling("avg", f"_dev4_{n}", n), F.pow(sd, 4))
                                      - F.lit(3.0))
         if "yz" in g:
-            lvl4[f"YZVol_{n}_future"] = F.lead(f"YZVol_{n}", n).over(w)
+            lvl4[f"YZVol_{n}_future"] = s4.lead(f"YZVol_{n}", n)
         if "yz_lag" in g:
-            lvl4[f"YZVol_{n}_lag"] = F.lag(f"YZVol_{n}", n).over(w)
+            lvl4[f"YZVol_{n}_lag"] = s4.lag(f"YZVol_{n}", n)
         if "volume_percentile" in g:
-            lvl4[f"VolumePercentile_{n}"] = F.lit(100.0) * rolling_mean(f"_above_{n}", n, w)
-    df = _with(df, lvl4)
+            lvl4[f"VolumePercentile_{n}"] = F.lit(100.0) * s4.rolling("avg", f"_above_{n}", n)
+    df = _with(s4.apply(df), lvl4)
     if "cum_vwap" in g:
         df = df.withColumn("CumVWAP_deviation", c - F.col("CumVWAP"))
 
