@@ -50,23 +50,34 @@ def cumulative_split_factor(factors: DataFrame) -> DataFrame:
 
 
 def _multiplier_by_stacking(rows: DataFrame, factors: DataFrame, keep: list[str],
-                            partitions: int | None = None) -> DataFrame:
-    """Attach ``multiplier`` to ``rows`` (one row per symbol and date) using stacked splits."""
-    bar_rows = rows.select(*keep, F.lit(0).alias("_kind"), F.lit(1.0).alias("_factor"))
+                            partitions: int | None = None,
+                            collapse_copies: bool = False) -> DataFrame:
+    """Attach ``multiplier`` to ``rows`` using stacked split rows.
+
+    With ``collapse_copies`` exact repeated rows are removed after the
+    exchange by symbol, so copy removal, the split scan and any later
+    per-symbol window share one shuffle.  Split rows carry a unique tag so
+    two equal factors of one day both count.
+    """
+    bar_rows = rows.select(*keep, F.lit(0).alias("_kind"), F.lit(1.0).alias("_factor"),
+                           F.lit(None).cast("long").alias("_tag"))
     split_rows = factors.select(
         *[F.col("ex_date").alias("date") if c == "date"
           else F.col(c) if c == "act_symbol" else F.lit(None).alias(c) for c in keep],
-        F.lit(1).alias("_kind"), F.col("factor").alias("_factor"))
+        F.lit(1).alias("_kind"), F.col("factor").alias("_factor"),
+        F.monotonically_increasing_id().alias("_tag"))
     split_rows = split_rows.select(*[F.col(c).cast(rows.schema[c].dataType) for c in keep],
-                                   "_kind", "_factor")
+                                   "_kind", "_factor", "_tag")
     later_first = (Window.partitionBy("act_symbol")
                    .orderBy(F.col("date").desc(), F.col("_kind").asc())
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     stacked = bar_rows.unionByName(split_rows)
     if partitions:
         stacked = stacked.repartition(partitions, "act_symbol")
+    if collapse_copies:
+        stacked = stacked.dropDuplicates()
     return (stacked.withColumn("multiplier", F.product("_factor").over(later_first))
-            .where(F.col("_kind") == 0).drop("_kind", "_factor"))
+            .where(F.col("_kind") == 0).drop("_kind", "_factor", "_tag"))
 
 
 def _apply_multiplier(df: DataFrame) -> DataFrame:
@@ -84,7 +95,7 @@ def _apply_multiplier(df: DataFrame) -> DataFrame:
 
 
 def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, collapse_copies: bool = False) -> DataFrame:
     """Split-adjust every bar: prices / m rounded to cents, volume * m rounded.
 
     ``splits`` are raw split records (factors are derived here).  One row per
@@ -97,10 +108,14 @@ def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False,
     distinct (symbol, date) keys, so copies never crowd one symbol's task,
     and joined back on the full key.  ``partitions`` fixes the number of
     symbol partitions of the scan (otherwise adaptive execution sizes them).
+    ``collapse_copies=True`` removes exact repeated bars first (after the
+    exchange by symbol, which then serves every later per-symbol step) and
+    implies one row per (symbol, date) under the table's promise that rows
+    equal in symbol and date are copies.
     """
     factors = split_factors(splits)
-    if unique_keys:
-        with_m = _multiplier_by_stacking(bars, factors, bars.columns, partitions)
+    if unique_keys or collapse_copies:
+        with_m = _multiplier_by_stacking(bars, factors, bars.columns, partitions, collapse_copies)
         return _apply_multiplier(with_m)
     keys = bars.select("act_symbol", "date").distinct()
     mult = _multiplier_by_stacking(keys, factors, ["act_symbol", "date"], partitions)

@@ -9,10 +9,9 @@ the input of the clustering and forecasting jobs.  Because the indicators
 need warm-up rows and the label looks ahead, each symbol loses its first
 179 and its last 90 rows, and dates missing from any index drop out too.
 
-Physical shape: one exchange removes copies (after map-side partial
-aggregation), one exchange by symbol feeds the split scan, the completeness
-check, every indicator window and the Arrow pass; the index table is
-broadcast after a size check.  The date bounds come from a separate scan of
+Physical shape: one exchange by symbol feeds copy removal, the split scan,
+the completeness check, every indicator window and the Arrow pass; the
+index table is broadcast after a size check.  The date bounds come from a separate scan of
 the date column alone.
 """
 
@@ -22,9 +21,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volpanel.operators.cleaning import (
-    date_bounds, drop_copies, drop_null_rows, remove_incomplete_symbols,
-)
+from volpanel.operators.cleaning import date_bounds, drop_null_rows, remove_incomplete_symbols
 from volpanel.operators.indicators import (
     CORE_GROUPS, WINDOWS, add_indicators, feature_columns,
 )
@@ -48,8 +45,7 @@ def complete_bars(bars: DataFrame, splits: DataFrame) -> DataFrame:
     folding a small panel into one task; every later per-symbol step reuses
     this partitioning.
     """
-    distinct = drop_copies(bars)
-    adjusted = adjust_splits(distinct, splits, unique_keys=True,
+    adjusted = adjust_splits(bars, splits, collapse_copies=True,
                              partitions=symbol_partitions(bars.sparkSession))
     return remove_incomplete_symbols(adjusted, bounds=date_bounds(bars))
 
