@@ -1,0 +1,5 @@
+"""Streaming forms of the jobs.
+
+The analysis reads whole tables and recomputes them; none of its steps has
+a watermark, state or late-data rule, so there is no streaming job yet.
+"""
