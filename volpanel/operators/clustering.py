@@ -79,8 +79,8 @@ def pca_project(vectors: DataFrame, model, k: int = 3) -> DataFrame:
 
 
 def explained_variance(spark: SparkSession, model) -> DataFrame:
-    """Share of total variance per component and the running total."""
-    ratios = [float(x) for x in model.explainedVariance.toArray()]
+    """Share of total variance per component and the running total (no rows without a model)."""
+    ratios = [] if model is None else [float(x) for x in model.explainedVariance.toArray()]
     rows, total = [], 0.0
     for i, r in enumerate(ratios, start=1):
         total += r
@@ -99,6 +99,8 @@ def kmeans_clusters(points: DataFrame, k: int = 8, starts: int = 10, seed: int =
     Columns: act_symbol, cluster.
     """
     distinct = points.select(*coords).distinct().count()
+    if distinct == 0:
+        return points.select("act_symbol", F.lit(0).alias("cluster")).limit(0)
     k = max(1, min(k, distinct))
     data = VectorAssembler(inputCols=list(coords), outputCol="features").transform(points)
     data = data.select("act_symbol", "features").cache()

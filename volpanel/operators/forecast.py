@@ -117,9 +117,12 @@ def gbt_pipeline(feature_cols: Sequence[str], params: dict | None = None) -> Pip
 
 @dataclass
 class PairedModels:
-    """Two fitted models, the folds they were fitted on, and their inputs."""
-    model_1: PipelineModel
-    model_2: PipelineModel
+    """Two fitted models, the folds they were fitted on, and their inputs.
+
+    A model whose training fold had no rows is None.
+    """
+    model_1: PipelineModel | None
+    model_2: PipelineModel | None
     folds: DataFrame
     feature_cols: list[str]
     target: str = TARGET
@@ -129,14 +132,17 @@ class PairedModels:
 
 def fit_paired(table: DataFrame, folds: DataFrame, feature_cols: Sequence[str],
                target: str = TARGET, params: dict | None = None) -> PairedModels:
-    """Fit model 1 on fold A rows and model 2 on fold B rows of a prepared table."""
+    """Fit model 1 on fold A rows and model 2 on fold B rows of a prepared table.
+
+    A fold without rows leaves its model as None.
+    """
     pipeline = gbt_pipeline(feature_cols, params)
-    rows_a = table.where(F.col("fold") == FOLD_A)
-    rows_b = table.where(F.col("fold") == FOLD_B)
-    model_1 = pipeline.fit(rows_a)
-    model_2 = pipeline.fit(rows_b)
     counts = {r["fold"]: r["n"] for r in
               table.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows_a = table.where(F.col("fold") == FOLD_A)
+    rows_b = table.where(F.col("fold") == FOLD_B)
+    model_1 = pipeline.fit(rows_a) if counts.get(FOLD_A, 0) else None
+    model_2 = pipeline.fit(rows_b) if counts.get(FOLD_B, 0) else None
     return PairedModels(model_1, model_2, folds, list(feature_cols), target,
                         dict(params or {}),
                         {"model_1": counts.get(FOLD_A, 0), "model_2": counts.get(FOLD_B, 0)})
@@ -154,17 +160,31 @@ def predict_paired(models: PairedModels, features: DataFrame) -> DataFrame:
         raise ValueError(f"feature columns missing for prediction: {missing}")
     rows = with_folds(features, models.folds).select(
         "act_symbol", "date", "fold", *[sanitized(c).alias(c) for c in models.feature_cols])
-    keep = ["act_symbol", "date", "fold", "volatility_pred"]
-    scored_a = models.model_2.transform(rows.where(F.col("fold") == FOLD_A)).select(*keep)
-    scored_b = models.model_1.transform(rows.where(F.col("fold") == FOLD_B)).select(*keep)
-    return scored_a.unionByName(scored_b)
+    parts = [(models.model_2, rows.where(F.col("fold") == FOLD_A)),
+             (models.model_1, rows.where(F.col("fold") == FOLD_B))]
+    return _score(parts, rows)
+
+
+_SCORED = ["act_symbol", "date", "fold", "volatility_pred"]
+
+
+def _score(parts, rows: DataFrame) -> DataFrame:
+    """Union of each (model, rows) part's forecasts; parts without a model give no rows."""
+    scored = [model.transform(part).select(*_SCORED) for model, part in parts if model is not None]
+    if not scored:
+        return rows.select("act_symbol", "date", "fold",
+                           F.lit(None).cast("double").alias("volatility_pred")).limit(0)
+    out = scored[0]
+    for more in scored[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def predict_any(models: PairedModels, rows: DataFrame) -> DataFrame:
     """Score every row, including symbols in neither fold.
 
     Fold A symbols get model 2; all others, fold B or unknown, get model 1.
-    Columns: act_symbol, date, fold (null when unknown), volatility_pred.
+    When one model is missing the other scores everything.  Columns: act_symbol, date, fold (null when unknown), volatility_pred.
     """
     missing = [c for c in models.feature_cols if c not in rows.columns]
     if missing:
@@ -172,11 +192,10 @@ def predict_any(models: PairedModels, rows: DataFrame) -> DataFrame:
     folds = broadcast_if_bounded(models.folds.select("act_symbol", "fold"))
     prepared = rows.join(folds, "act_symbol", "left").select(
         "act_symbol", "date", "fold", *[sanitized(c).alias(c) for c in models.feature_cols])
-    keep = ["act_symbol", "date", "fold", "volatility_pred"]
     in_a = F.coalesce(F.col("fold") == F.lit(FOLD_A), F.lit(False))
-    scored_a = models.model_2.transform(prepared.where(in_a)).select(*keep)
-    scored_rest = models.model_1.transform(prepared.where(~in_a)).select(*keep)
-    return scored_a.unionByName(scored_rest)
+    for_a = models.model_2 or models.model_1
+    for_rest = models.model_1 or models.model_2
+    return _score([(for_a, prepared.where(in_a)), (for_rest, prepared.where(~in_a))], prepared)
 
 
 def model_of_fold(fold: Column) -> Column:
@@ -214,6 +233,8 @@ def importances(spark, models: PairedModels) -> DataFrame:
     """
     rows = []
     for name, model in (("model_1", models.model_1), ("model_2", models.model_2)):
+        if model is None:
+            continue
         vec = model.stages[-1].featureImportances.toArray()
         rows += [(name, f, float(v)) for f, v in zip(models.feature_cols, vec)]
     return spark.createDataFrame(rows, "model string, feature string, importance double")

@@ -47,6 +47,12 @@ def projected(spark: SparkSession, folder: str, k: int = N_COMPONENTS, **kw):
     """(points, pca model): PC coordinates per profiled symbol, checkpointed."""
     prof = checkpoint(study(spark, folder, **kw).profile)
     vectors = checkpoint(pr.profile_vectors(pr.robust_scale(prof)))
+    if vectors.limit(2).count() < 2:
+        # A projection needs at least two profiled symbols; with fewer there
+        # are no points (and no model) to cluster.
+        empty = spark.createDataFrame(
+            [], "act_symbol string, " + ", ".join(f"{c} double" for c in cl.PC_COLS[:k]))
+        return empty, None
     model = cl.pca_fit(vectors, k)
     points = checkpoint(cl.pca_project(vectors, model, k))
     return points, model

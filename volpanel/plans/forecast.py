@@ -68,6 +68,8 @@ def train(spark: SparkSession, folder: str, target: str = TARGET, ratio: float =
     models = fc.fit_paired(table, folds, feature_cols, target, settings)
     trained = Trained(features, table, models)
     _TRAINED[key] = trained
+    if models.model_1 is None or models.model_2 is None:
+        log.warning("a fold of %s has no usable rows; its model is missing", folder)
     imp = fc.top_features(fc.importances(spark, models), 10).collect()
     for r in imp:
         log.info("%s top feature %d: %s (%.4f)", r["model"], r["rank"], r["feature"],
