@@ -178,32 +178,50 @@ def neighbour_pairs(pts: DataFrame, radius: float, coords: Sequence[str] = PC_CO
 
 # -- k nearest neighbours -----------------------------------------------------------
 
-def knn_distance(points: DataFrame, k: int = 10, coords: Sequence[str] = PC_COLS,
-                 start_fraction: float = 1.0 / 16) -> DataFrame:
+def knn_distance(points: DataFrame, k: int = 10, coords: Sequence[str] = PC_COLS) -> DataFrame:
     """Distance from each point to its k-th nearest neighbour, the point itself being rank 0.
 
-    Null when there are at most ``k`` points.  Exact: a point is resolved at
-    the first grid level whose adjacent cells hold at least k + 1 points and
-    give a k-th distance no larger than the cell width (or hold every point);
-    unresolved points move to a level with twice the cell width.
-    Columns: act_symbol, kth_distance.
+    Null when there are at most ``k`` points.  Columns: act_symbol, kth_distance.
     """
-    spark = points.sparkSession
+    return knn_distances(points, [k], coords).select(
+        "act_symbol", F.col(f"d{k}").alias("kth_distance"))
+
+
+def knn_distances(points: DataFrame, ks: Sequence[int], coords: Sequence[str] = PC_COLS,
+                  start_fraction: float = 0.5) -> DataFrame:
+    """Distances to the k-th nearest neighbour for several k in one search (columns d<k>).
+
+    Exact: a point is resolved at the first grid level whose adjacent cells
+    hold at least kmax + 1 points and give a kmax-th distance no larger than
+    the cell width (or hold every point); every smaller k is then exact too.
+    Unresolved points move to a level with twice the cell width.  A distance
+    is null when there are at most k points.  Columns: act_symbol, d<k>...
+    """
+    ks = sorted(set(int(k) for k in ks))
+    kmax = ks[-1]
+    out_cols = [f"d{k}" for k in ks]
     pts = distinct_points(points, coords).cache()
     stats = pts.agg(F.sum("w").alias("n"),
                     *[F.min(c).alias(f"lo_{c}") for c in coords],
                     *[F.max(c).alias(f"hi_{c}") for c in coords]).first()
     n_total = int(stats["n"] or 0)
     mapping = points.select("act_symbol", *coords).join(pts.select("pid", *coords), list(coords))
-    if n_total <= k:
+    if n_total == 0:
         pts.unpersist()
-        return mapping.select("act_symbol", F.lit(None).cast("double").alias("kth_distance"))
+        return mapping.select("act_symbol", *[F.lit(None).cast("double").alias(c) for c in out_cols])
     extent = max(float(stats[f"hi_{c}"]) - float(stats[f"lo_{c}"]) for c in coords)
     if extent == 0.0:
         pts.unpersist()
-        return mapping.select("act_symbol", F.lit(0.0).alias("kth_distance"))
+        return mapping.select("act_symbol", *[
+            (F.lit(0.0) if n_total > k else F.lit(None).cast("double")).alias(f"d{k}") for k in ks])
+    # Ranks beyond the point count have no neighbour: search only the defined ones.
+    defined = [k for k in ks if k < n_total]
+    if not defined:
+        pts.unpersist()
+        return mapping.select("act_symbol", *[F.lit(None).cast("double").alias(c) for c in out_cols])
+    kmax = defined[-1]
     d = len(coords)
-    width = extent * ((k + 1) / n_total) ** (1.0 / d) * start_fraction
+    width = extent * ((kmax + 1) / n_total) ** (1.0 / d) * start_fraction
     unresolved = pts.select("pid", *coords)
     resolved_parts = []
     while True:
@@ -212,7 +230,7 @@ def knn_distance(points: DataFrame, k: int = 10, coords: Sequence[str] = PC_COLS
         around = _neighbour_cells(unresolved, coords, width, ["pid", *coords])
         population = (around.join(counts, [f"n{i}" for i in range(d)])
                       .groupBy("pid").agg(F.sum("_cnt").alias("_pop")))
-        ready = unresolved.join(population.where(F.col("_pop") >= k + 1), "pid")
+        ready = unresolved.join(population.where(F.col("_pop") >= kmax + 1), "pid")
         everything = width >= extent
         left = _neighbour_cells(ready, coords, width, ["pid", "_pop", *coords])
         right = pts.select(F.col("pid").alias("qid"), *[F.col(c).alias(f"q_{c}") for c in coords],
@@ -221,12 +239,15 @@ def knn_distance(points: DataFrame, k: int = 10, coords: Sequence[str] = PC_COLS
         cands = left.join(right, [f"n{i}" for i in range(d)]).select(
             "pid", "_pop", "q_w", _distance(coords).alias("dist"))
         order = Window.partitionBy("pid").orderBy("dist").rowsBetween(Window.unboundedPreceding, 0)
+        # Candidates hold weights (identical points collapsed): the k-th
+        # neighbour is the first distance whose running weight exceeds k.
         kth = (cands.withColumn("_cum", F.sum("q_w").over(order))
-               .where(F.col("_cum") >= k + 1)
-               .groupBy("pid", "_pop").agg(F.min("dist").alias("kth_distance")))
-        done = kth.where((F.col("kth_distance") <= F.lit(width))
+               .groupBy("pid", "_pop")
+               .agg(*[F.min(F.when(F.col("_cum") >= k + 1, F.col("dist"))).alias(f"d{k}")
+                      for k in defined]))
+        done = kth.where((F.col(f"d{kmax}") <= F.lit(width))
                          | (F.col("_pop") >= n_total) | F.lit(everything))
-        done = checkpoint(done.select("pid", "kth_distance"))
+        done = checkpoint(done.select("pid", *[f"d{k}" for k in defined]))
         resolved_parts.append(done)
         unresolved = checkpoint(unresolved.join(done, "pid", "left_anti"))
         if unresolved.limit(1).count() == 0:
@@ -236,7 +257,9 @@ def knn_distance(points: DataFrame, k: int = 10, coords: Sequence[str] = PC_COLS
     for part in resolved_parts[1:]:
         result = result.unionByName(part)
     pts.unpersist()
-    return mapping.join(result, "pid").select("act_symbol", "kth_distance")
+    return mapping.join(result, "pid").select(
+        "act_symbol", *[(F.col(f"d{k}") if k in defined else F.lit(None).cast("double")).alias(f"d{k}")
+                        for k in ks])
 
 
 # -- DBSCAN -------------------------------------------------------------------------
@@ -519,10 +542,9 @@ def eps_grid(points: DataFrame, coords: Sequence[str] = PC_COLS, steps: int = EP
     q90 of the 15th-neighbour distance; eps takes ``steps`` evenly spaced
     values from lo to hi inclusive.
     """
-    k5 = knn_distance(points, 5, coords).agg(F.percentile("kth_distance", 0.1).alias("_q10"))
-    k15 = knn_distance(points, 15, coords).agg(F.percentile("kth_distance", 0.9).alias("_hi"))
-    bounds = one_row_join(k5, k15).select(
-        F.greatest(F.lit(0.001), F.col("_q10")).alias("_lo"), "_hi")
+    kd = knn_distances(points, [5, 15], coords)
+    bounds = kd.agg(F.percentile("d5", 0.1).alias("_q10"), F.percentile("d15", 0.9).alias("_hi")) \
+        .select(F.greatest(F.lit(0.001), F.col("_q10")).alias("_lo"), "_hi")
     last = steps - 1
     grid = bounds.select("_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("eps_step"))
     eps = F.when(F.col("eps_step") == last, F.col("_hi")).otherwise(
