@@ -16,6 +16,7 @@ than from the raw bars.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -141,8 +142,13 @@ def fit_paired(table: DataFrame, folds: DataFrame, feature_cols: Sequence[str],
               table.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows_a = table.where(F.col("fold") == FOLD_A)
     rows_b = table.where(F.col("fold") == FOLD_B)
-    model_1 = pipeline.fit(rows_a) if counts.get(FOLD_A, 0) else None
-    model_2 = pipeline.fit(rows_b) if counts.get(FOLD_B, 0) else None
+    # The two fits are independent; boosting runs many small jobs, so
+    # submitting both at once keeps the executors busy between them.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fit_1 = pool.submit(pipeline.fit, rows_a) if counts.get(FOLD_A, 0) else None
+        fit_2 = pool.submit(pipeline.fit, rows_b) if counts.get(FOLD_B, 0) else None
+        model_1 = fit_1.result() if fit_1 else None
+        model_2 = fit_2.result() if fit_2 else None
     return PairedModels(model_1, model_2, folds, list(feature_cols), target,
                         dict(params or {}),
                         {"model_1": counts.get(FOLD_A, 0), "model_2": counts.get(FOLD_B, 0)})
