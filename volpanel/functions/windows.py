@@ -133,8 +133,16 @@ class FrameStats:
         return self._register(f"_w_lead_{x}_{k}", F.lead(x, k).over(self.w))
 
     def full(self, x: str, n: int) -> Column:
-        """True when the last ``n`` rows all hold a non-null ``x``."""
-        return self.agg("count", x, n) == n
+        """True when the last ``n`` rows all hold a non-null ``x``.
+
+        The count over the last ``n`` rows is the running count minus the
+        running count up to ``n`` rows back.  Both frames start at the
+        symbol's first row, which Spark evaluates incrementally, whereas a
+        sliding frame is re-aggregated for every row.  Counts are exact.
+        """
+        upto = F.count(F.col(x)).over(self.w.rowsBetween(Window.unboundedPreceding, -n))
+        before = self._register(f"_w_count_{x}_upto_{n}", upto)
+        return (self.run("count", x) - before) == n
 
     def rolling(self, fn: str, x: str, n: int) -> Column:
         """``fn`` over the last ``n`` rows, null unless all ``n`` are non-null."""
