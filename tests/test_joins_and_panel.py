@@ -101,3 +101,26 @@ def test_index_join_multiplies_repeated_dates_and_keeps_bars(spark):
     assert out.columns == ["act_symbol", "date", "gvz", "vix"]
     rows = sorted((r.date.day, r.gvz, r.vix) for r in out.collect())
     assert rows == [(1, 1.0, 20.0), (1, 1.0, 21.0), (2, None, None)]
+
+
+def test_asof_without_key_brute_force(spark):
+    rng = random.Random(11)
+    right = [(D(2020, 1, 1) + dt.timedelta(days=d), float(d)) for d in sorted(rng.sample(range(400), 40))]
+    left = [(D(2019, 12, 1) + dt.timedelta(days=rng.randrange(0, 500)),) for _ in range(120)]
+    ldf = spark.createDataFrame(left, "d date")
+    rdf = spark.createDataFrame(right, "rd date, v double")
+    for direction in ("backward", "forward"):
+        for inclusive in (True, False):
+            got = sorted(((r.d, r.rd, r.v) for r in asof_join(
+                ldf, rdf, "d", "rd", None, ["v"], direction, inclusive).collect()),
+                key=lambda t: (t[0], t[1] or D(1, 1, 1)))
+            want = []
+            for (d,) in left:
+                if direction == "backward":
+                    cands = [x for x in right if (x[0] <= d if inclusive else x[0] < d)]
+                    pick = max(cands) if cands else (None, None)
+                else:
+                    cands = [x for x in right if (x[0] >= d if inclusive else x[0] > d)]
+                    pick = min(cands) if cands else (None, None)
+                want.append((d, pick[0], pick[1]))
+            assert got == sorted(want, key=lambda t: (t[0], t[1] or D(1, 1, 1))), (direction, inclusive)

@@ -39,12 +39,14 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     the left key.  ``payload`` columns of ``right`` (and its key, as
     ``right_on``) are added, null when nothing matches.  Left rows are all
     kept, repeats included.  ``right`` should hold one row per (by, key).
-    Without ``by`` the scan runs over one ordered partition; use it only for
-    small inputs.
+    Without ``by`` the keys (dates) are cut into monthly buckets that are
+    scanned in parallel, see ``_asof_join_bucketed``.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
-    keys = [by] if by else []
+    if not by:
+        return _asof_join_bucketed(left, right, left_on, right_on, payload, direction, inclusive)
+    keys = [by]
     fields = [right_on] + list(payload)
     left_keys = left.select(*keys, F.col(left_on).alias("_k")).distinct()
     right_struct = F.struct(*[F.col(c) for c in fields])
@@ -101,3 +103,46 @@ def keep_symbols(df: DataFrame, symbols: DataFrame) -> DataFrame:
 def drop_symbols(df: DataFrame, symbols: DataFrame) -> DataFrame:
     """Rows of ``df`` whose act_symbol does not appear in ``symbols`` (an anti join)."""
     return df.join(symbols.select("act_symbol"), "act_symbol", "left_anti")
+
+
+def _asof_join_bucketed(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
+                        payload: Sequence[str], direction: str, inclusive: bool) -> DataFrame:
+    """As-of join on a date key alone, without a single ordered partition.
+
+    Keys are cut into monthly buckets.  Inside a bucket the tagged union and
+    running ``last`` work as in the keyed join.  A left row with no match in
+    its own bucket takes the nearest right row of the nearest earlier
+    (backward) or later (forward) bucket; those come from a table with one
+    row per bucket, small enough to order in one task and to broadcast.
+    """
+    fields = [right_on] + list(payload)
+    backward = direction == "backward"
+    bucket = lambda c: F.trunc(F.col(c), "month")
+    right_struct = F.struct(*[F.col(c) for c in fields])
+    r_rows = right.select(bucket(right_on).alias("_b"), F.col(right_on).alias("_k"),
+                          right_struct.alias("_m"), F.lit(0 if inclusive else 1).alias("_side"))
+    left_keys = left.select(F.col(left_on).alias("_k")).distinct()
+    l_rows = left_keys.select(bucket("_k").alias("_b"), "_k",
+                              F.lit(None).cast(r_rows.schema["_m"].dataType).alias("_m"),
+                              F.lit(1 if inclusive else 0).alias("_side"))
+    order = ([F.col("_k").asc(), F.col("_side").asc()] if backward
+             else [F.col("_k").desc(), F.col("_side").asc()])
+    w = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = (r_rows.unionByName(l_rows)
+               .withColumn("_best", F.last("_m", ignorenulls=True).over(w))
+               .where(F.col("_m").isNull()).select("_b", "_k", "_best"))
+    # Per bucket, its last (backward) or first (forward) right row, then the
+    # nearest one from strictly earlier (later) buckets: one row per month.
+    edge = (F.max_by if backward else F.min_by)("_m", "_k")
+    per_bucket = r_rows.groupBy("_b").agg(edge.alias("_edge"))
+    months = per_bucket.select("_b", "_edge").unionByName(
+        left_keys.select(bucket("_k").alias("_b"),
+                         F.lit(None).cast(per_bucket.schema["_edge"].dataType).alias("_edge"))
+    ).groupBy("_b").agg(F.first("_edge", ignorenulls=True).alias("_edge"))
+    carry_w = (Window.orderBy(F.col("_b").asc() if backward else F.col("_b").desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = months.select("_b", F.last("_edge", ignorenulls=True).over(carry_w).alias("_carry"))
+    matched = (scanned.join(F.broadcast(carry), "_b", "left")
+               .select(F.col("_k").alias(left_on), F.coalesce("_best", "_carry").alias("_hit")))
+    return left.join(matched.select(left_on, *[F.col("_hit").getField(c).alias(c)
+                                                for c in fields]), left_on, "left")

@@ -22,6 +22,6 @@ def nth_contract(chain: DataFrame, index: int = 10) -> DataFrame:
     cols = chain.columns
     rest = [c for c in cols if c not in ("date", "act_symbol", *CONTRACT_ORDER)]
     order = [F.col(c).asc_nulls_first() for c in CONTRACT_ORDER + rest]
-    ranked = top_k_per_group(chain.dropDuplicates(), ["date", "act_symbol"], order, index + 1,
-                             rank_col="_rank")
+    ranked = top_k_per_group(chain, ["date", "act_symbol"], order, index + 1,
+                             rank_col="_rank", collapse_copies=True)
     return ranked.where(F.col("_rank") == index + 1).select(*cols)

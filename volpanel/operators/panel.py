@@ -60,13 +60,14 @@ def sample_symbols(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
 def head_tail(df: DataFrame, n: int = 5) -> DataFrame:
     """The first and last ``n`` rows of each symbol by date, labelled 'head'/'tail'.
 
-    Columns: end, position (1-based rank), then the input columns.  Both
-    rankings share one exchange by symbol.
+    Columns: end, position (1-based rank), then the input columns.  Dates
+    are unique per symbol, so the descending rank is the symbol's row count
+    minus the ascending rank plus one: one exchange and one sort.
     """
     w_up = Window.partitionBy("act_symbol").orderBy(F.col("date").asc())
-    w_down = Window.partitionBy("act_symbol").orderBy(F.col("date").desc())
     ranked = df.select("*", F.row_number().over(w_up).alias("_up"),
-                       F.row_number().over(w_down).alias("_down"))
+                       F.count(F.lit(1)).over(Window.partitionBy("act_symbol")).alias("_n"))
+    ranked = ranked.withColumn("_down", F.col("_n") - F.col("_up") + 1)
     ranked = ranked.where((F.col("_up") <= n) | (F.col("_down") <= n))
     head = ranked.where(F.col("_up") <= n).select(
         F.lit("head").alias("end"), F.col("_up").cast("int").alias("position"), *df.columns)
