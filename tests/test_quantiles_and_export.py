@@ -42,3 +42,14 @@ def test_export_writes_overwrites_and_continues(spark, sf0001, scratch_dir):
     status = {r.table_name: (r.status, r.row_count) for r in broken.collect()}
     assert status["daily_bars"][0] == "ok"
     assert status["no_such_table"] == ("failed", None)
+
+
+def test_positions_follow_the_order(spark):
+    from pyspark.sql import functions as F
+    from volpanel.functions.quantiles import with_positions
+    rng = np.random.default_rng(4)
+    rows = [(f"k{i}", float(v)) for i, v in enumerate(rng.normal(size=500).round(1))]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r.k: r.pos for r in with_positions(df, [F.col("v"), F.col("k")]).collect()}
+    want = {k: i for i, (k, _) in enumerate(sorted(rows, key=lambda t: (t[1], t[0])))}
+    assert got == want

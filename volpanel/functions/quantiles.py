@@ -14,12 +14,33 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+def with_positions(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
+    """``df`` with a 0-based global position by ``order``, without a single-partition window.
+
+    The rows are range-partitioned and sorted (a distributed sort); each
+    partition's offset is the number of rows in the partitions before it
+    (a table with one row per partition, broadcast back), and a row's
+    position is that offset plus its index inside its partition.  The
+    sorted rows are checkpointed so both passes see the same order.
+    """
+    from volpanel.session import checkpoint
+
+    tagged = checkpoint(df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_id")))
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_id") - F.shiftleft(F.col("_p").cast("long"), ROW_BITS)
+    return (tagged.join(F.broadcast(offsets), "_p")
+            .withColumn(name, F.col("_off") + local).drop("_p", "_id", "_off"))
+
+
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
     """Linear-interpolation quantiles (position (N-1)*q) of the non-null, non-NaN values.
 

@@ -26,8 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volpanel.functions.numeric import INF, ieee_div
+from volpanel.functions.quantiles import with_positions
 from volpanel.operators.cleaning import usable_target
 from volpanel.operators.joins import broadcast_if_bounded
+from volpanel.operators.profiles import one_row_join
 
 TARGET = "YZVol_30_future"
 TARGET_CAP = 100.0
@@ -71,19 +73,17 @@ def assign_folds(features: DataFrame, target: str = TARGET, cap: float | None =
 
     Symbols are ordered by a seeded hash (ties by symbol), so every ordering
     is equally likely and the same seed gives the same folds; the first
-    floor(N * ratio) form fold A.  The ordering runs over one row per symbol,
-    a table bounded by the security master, not by the bars.
+    floor(N * ratio) form fold A.  Positions come from a distributed sort,
+    so no single task orders all symbols.
     Columns: act_symbol, fold.
     """
     symbols = features.where(usable_target(target, cap)).select("act_symbol").distinct()
-    order = Window.orderBy(F.xxhash64(F.lit(int(seed)), F.col("act_symbol")), F.col("act_symbol"))
-    ranked = symbols.select(
-        "act_symbol",
-        F.row_number().over(order).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
-    in_a = F.col("_pos") <= F.floor(F.col("_n") * F.lit(float(ratio)))
-    return ranked.select("act_symbol", F.when(in_a, F.lit(FOLD_A)).otherwise(F.lit(FOLD_B))
-                         .alias("fold"))
+    ranked = with_positions(
+        symbols, [F.xxhash64(F.lit(int(seed)), F.col("act_symbol")), F.col("act_symbol")], "_pos")
+    total = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    in_a = F.col("_pos") < F.floor(F.col("_n") * F.lit(float(ratio)))
+    return one_row_join(ranked, total).select(
+        "act_symbol", F.when(in_a, F.lit(FOLD_A)).otherwise(F.lit(FOLD_B)).alias("fold"))
 
 
 def with_folds(features: DataFrame, folds: DataFrame) -> DataFrame:
