@@ -1,49 +1,5 @@
 -- Rows of the model-ready feature table with the columns the evaluation reads.
--- Every indicator of that table is non-null exactly from a symbol's 180th row
--- (the 90-row return moments need 179 earlier rows) up to its 91st-last row
--- (the 90-row look-ahead label), so those positions stand in for the null filter
--- of the indicator columns; index columns are checked directly.
-WITH b AS ({{complete_symbol_bars}}),
-s AS ({{index_series_long}}),
-l1 AS (
-    SELECT *, lag(close) OVER w AS pc, lag(open) OVER w AS po,
-           row_number() OVER w AS rn, count(*) OVER (PARTITION BY act_symbol) AS cnt
-    FROM b
-    WINDOW w AS (PARTITION BY act_symbol ORDER BY date)
-),
-l1b AS (
-    SELECT *, ln(close / pc) AS r, ln(close / po) AS a, ln(open / pc) AS bo,
-           pow(ln(high / low), 2) / (4 * ln(2)) AS pk
-    FROM l1
-),
-l2 AS (
-    SELECT act_symbol, date, close, rn, cnt,
-           sqrt((0.34 / (1 + (10 + 1) / (10 - 1.0))) * (CASE WHEN count(a) OVER w10 = 10 THEN var_samp(a) OVER w10 END) + (1 - (0.34 / (1 + (10 + 1) / (10 - 1.0)))) * (CASE WHEN count(bo) OVER w10 = 10 THEN var_samp(bo) OVER w10 END) + (CASE WHEN count(r) OVER w10 = 10 THEN var_samp(r) OVER w10 END)) AS YZVol_10,
-           sqrt((0.34 / (1 + (30 + 1) / (30 - 1.0))) * (CASE WHEN count(a) OVER w30 = 30 THEN var_samp(a) OVER w30 END) + (1 - (0.34 / (1 + (30 + 1) / (30 - 1.0)))) * (CASE WHEN count(bo) OVER w30 = 30 THEN var_samp(bo) OVER w30 END) + (CASE WHEN count(r) OVER w30 = 30 THEN var_samp(r) OVER w30 END)) AS YZVol_30,
-           sqrt((0.34 / (1 + (90 + 1) / (90 - 1.0))) * (CASE WHEN count(a) OVER w90 = 90 THEN var_samp(a) OVER w90 END) + (1 - (0.34 / (1 + (90 + 1) / (90 - 1.0)))) * (CASE WHEN count(bo) OVER w90 = 90 THEN var_samp(bo) OVER w90 END) + (CASE WHEN count(r) OVER w90 = 90 THEN var_samp(r) OVER w90 END)) AS YZVol_90,
-           sqrt(10 * (CASE WHEN count(pk) OVER w10 = 10 THEN avg(pk) OVER w10 END)) AS ParkinsonVol_10,
-           sqrt(30 * (CASE WHEN count(pk) OVER w30 = 30 THEN avg(pk) OVER w30 END)) AS ParkinsonVol_30,
-           sqrt(90 * (CASE WHEN count(pk) OVER w90 = 90 THEN avg(pk) OVER w90 END)) AS ParkinsonVol_90
-    FROM l1b
-    WINDOW w AS (PARTITION BY act_symbol ORDER BY date),
-       w10 AS (PARTITION BY act_symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
-       w30 AS (PARTITION BY act_symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
-       w90 AS (PARTITION BY act_symbol ORDER BY date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)
-),
-l3 AS (
-    SELECT *, lead(YZVol_30, 30) OVER (PARTITION BY act_symbol ORDER BY date) AS YZVol_30_future
-    FROM l2
-)
-SELECT l3.act_symbol, l3.date, l3.close, l3.YZVol_10, l3.YZVol_30, l3.YZVol_90, l3.ParkinsonVol_10, l3.ParkinsonVol_30, l3.ParkinsonVol_90, l3.YZVol_30_future,
-       gvz_s.value AS gvz, ovx_s.value AS ovx, vix_s.value AS vix, vix9d_s.value AS vix9d, vvix_s.value AS vvix, vxapl_s.value AS vxapl, vxazn_s.value AS vxazn, vxeem_s.value AS vxeem
-FROM l3
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'gvz') AS gvz_s ON gvz_s.date = l3.date
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'ovx') AS ovx_s ON ovx_s.date = l3.date
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'vix') AS vix_s ON vix_s.date = l3.date
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'vix9d') AS vix9d_s ON vix9d_s.date = l3.date
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'vvix') AS vvix_s ON vvix_s.date = l3.date
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'vxapl') AS vxapl_s ON vxapl_s.date = l3.date
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'vxazn') AS vxazn_s ON vxazn_s.date = l3.date
-LEFT JOIN (SELECT date, value FROM s WHERE index_name = 'vxeem') AS vxeem_s ON vxeem_s.date = l3.date
-WHERE l3.rn >= 180 AND l3.rn <= l3.cnt - 90
-  AND gvz_s.value IS NOT NULL AND ovx_s.value IS NOT NULL AND vix_s.value IS NOT NULL AND vix9d_s.value IS NOT NULL AND vvix_s.value IS NOT NULL AND vxapl_s.value IS NOT NULL AND vxazn_s.value IS NOT NULL AND vxeem_s.value IS NOT NULL
+SELECT act_symbol, date, close, YZVol_10, YZVol_30, YZVol_90,
+       ParkinsonVol_10, ParkinsonVol_30, ParkinsonVol_90, YZVol_30_future,
+       gvz, ovx, vix, vix9d, vvix, vxapl, vxazn, vxeem
+FROM ({{market_feature_table}})
