@@ -106,31 +106,47 @@ class FrameStats:
     would repeat the frame scan.  Here each aggregate of (function, input
     column, frame) is registered once under a stable name; ``apply`` adds
     them all in one window step, and the formulas that use them are plain
-    projections over those columns.
+    projections over those columns.  Expressions are written as SQL text,
+    one parse per aggregate, which keeps plan construction cheap.
     """
 
-    def __init__(self, w: WindowSpec | None = None):
-        self.w = w or symbol_window()
-        self.exprs: dict[str, Column] = {}
+    def __init__(self, key: str = SYMBOL, order: str = DATE):
+        self.over = f"PARTITION BY `{key}` ORDER BY `{order}`"
+        self.exprs: dict[str, str] = {}
 
-    def _register(self, name: str, expr: Column) -> Column:
+    def _register(self, name: str, sql: Callable[[], str]) -> Column:
+        """Reference to aggregate ``name``, writing its expression on first use only."""
         if name not in self.exprs:
-            self.exprs[name] = expr
+            self.exprs[name] = sql()
         return F.col(name)
 
+    def _frame(self, lower: str, upper: str) -> str:
+        return f"{self.over} ROWS BETWEEN {lower} AND {upper}"
+
     def agg(self, fn: str, x: str, n: int) -> Column:
         """``fn`` over the last ``n`` rows (no guard)."""
-        return self._register(f"_w_{fn}_{x}_{n}", getattr(F, fn)(F.col(x)).over(last_rows(n, self.w)))
+        return self._register(
+            f"_w_{fn}_{x}_{n}",
+            lambda: f"{fn}(`{x}`) OVER ({self._frame(f'{n - 1} PRECEDING', 'CURRENT ROW')})")
 
     def run(self, fn: str, x: str) -> Column:
         """``fn`` from the symbol's first row to the current row."""
-        return self._register(f"_w_{fn}_{x}_run", getattr(F, fn)(F.col(x)).over(running(self.w)))
+        return self._register(
+            f"_w_{fn}_{x}_run",
+            lambda: f"{fn}(`{x}`) OVER ({self._frame('UNBOUNDED PRECEDING', 'CURRENT ROW')})")
 
     def lag(self, x: str, k: int = 1) -> Column:
-        return self._register(f"_w_lag_{x}_{k}", F.lag(x, k).over(self.w))
+        return self._register(f"_w_lag_{x}_{k}", lambda: f"lag(`{x}`, {k}) OVER ({self.over})")
 
     def lead(self, x: str, k: int = 1) -> Column:
-        return self._register(f"_w_lead_{x}_{k}", F.lead(x, k).over(self.w))
+        return self._register(f"_w_lead_{x}_{k}", lambda: f"lead(`{x}`, {k}) OVER ({self.over})")
+
+    def _full_sql(self, x: str, n: int) -> str:
+        self.run("count", x)
+        self._register(
+            f"_w_count_{x}_upto_{n}",
+            lambda: f"count(`{x}`) OVER ({self._frame('UNBOUNDED PRECEDING', f'{n} PRECEDING')})")
+        return f"(`_w_count_{x}_run` - `_w_count_{x}_upto_{n}`) = {n}"
 
     def full(self, x: str, n: int) -> Column:
         """True when the last ``n`` rows all hold a non-null ``x``.
@@ -140,25 +156,28 @@ class FrameStats:
         symbol's first row, which Spark evaluates incrementally, whereas a
         sliding frame is re-aggregated for every row.  Counts are exact.
         """
-        upto = F.count(F.col(x)).over(self.w.rowsBetween(Window.unboundedPreceding, -n))
-        before = self._register(f"_w_count_{x}_upto_{n}", upto)
-        return (self.run("count", x) - before) == n
+        return F.expr(self._full_sql(x, n))
 
     def rolling(self, fn: str, x: str, n: int) -> Column:
         """``fn`` over the last ``n`` rows, null unless all ``n`` are non-null."""
-        return F.when(self.full(x, n), self.agg(fn, x, n))
+        self.agg(fn, x, n)
+        return F.expr(f"CASE WHEN {self._full_sql(x, n)} THEN `_w_{fn}_{x}_{n}` END")
 
     def rolling_min(self, x: str, n: int) -> Column:
         """Rolling minimum that is NaN when the frame holds a NaN (like the other statistics)."""
-        return F.when(self.full(x, n), F.when(F.isnan(self.agg("max", x, n)), F.lit(NAN))
-                      .otherwise(self.agg("min", x, n)))
+        self.agg("max", x, n)
+        self.agg("min", x, n)
+        return F.expr(f"CASE WHEN {self._full_sql(x, n)} THEN CASE WHEN isnan(`_w_max_{x}_{n}`) "
+                      f"THEN CAST('NaN' AS DOUBLE) ELSE `_w_min_{x}_{n}` END END")
 
     def rolling_sorted(self, x: str, n: int) -> Column:
         """Sorted array of the last ``n`` values, null unless all are non-null."""
-        return F.when(self.full(x, n), F.sort_array(self.agg("collect_list", x, n)))
+        self.agg("collect_list", x, n)
+        return F.expr(f"CASE WHEN {self._full_sql(x, n)} "
+                      f"THEN sort_array(`_w_collect_list_{x}_{n}`) END")
 
     def apply(self, df: DataFrame) -> DataFrame:
         """``df`` with every registered aggregate as a column (one window step)."""
         if not self.exprs:
             return df
-        return df.select("*", *[e.alias(name) for name, e in self.exprs.items()])
+        return df.select("*", *[F.expr(sql).alias(name) for name, sql in self.exprs.items()])

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from volpanel.functions.ewm import add_ewm_columns
 from volpanel.functions.numeric import NAN, ieee_div, ieee_log, ieee_sqrt
-from volpanel.functions.windows import FrameStats, quantiles_of_sorted, symbol_window
+from volpanel.functions.windows import FrameStats, quantiles_of_sorted
 
 WINDOWS = (10, 30, 90)
 
@@ -90,7 +90,6 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
     if unknown:
         raise ValueError(f"unknown indicator groups: {sorted(unknown)}")
     windows = tuple(windows)
-    w = symbol_window()
     o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
 
     need_r = bool(g & {"log_returns", "vol_macd", "moments", "quantiles", "yz", "yz_lag"})
@@ -100,7 +99,7 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
     need_pc = need_r or bool(g & {"rsi", "atr", "obv"}) or need_yz
 
     # Level 1: values of a row and its predecessor.
-    s1 = FrameStats(w)
+    s1 = FrameStats()
     pc = s1.lag("close") if need_pc else None
     po = s1.lag("open") if need_yz else None
     df = s1.apply(bars)
@@ -130,7 +129,7 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
     df = _with(df, lvl1)
 
     # Level 2: rolling statistics of level-1 values.
-    s2 = FrameStats(w)
+    s2 = FrameStats()
     lvl2: dict[str, Column] = {}
     if "obv" in g:
         lvl2["OBV"] = s2.run("sum", "_vdir")
@@ -208,7 +207,7 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = CORE_GROUPS,
     df = _with(df, lvl3)
 
     # Level 4: window statistics of level-3 values, lags and leads.
-    s4 = FrameStats(w)
+    s4 = FrameStats()
     lvl4: dict[str, Column] = {}
     if "bollinger" in g:
         lvl4["BB_Upper_20"] = F.col("BB_Middle_20") + 2 * F.col("_bb_std")

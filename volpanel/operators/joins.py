@@ -81,8 +81,13 @@ def join_market_indices(panel: DataFrame, index_long: DataFrame,
     their own, and the wide table is broadcast after a bounded size check,
     so the panel is joined without a shuffle.
     """
+    # One small aggregate gives the names and a size bound: without a
+    # repeated date in any series, the wide table has at most one row per
+    # date, so no more rows than the series hold together.
+    stats = index_long.groupBy("index_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("date").alias("dates")).collect()
     if names is None:
-        names = sorted(r[0] for r in index_long.select("index_name").distinct().collect())
+        names = sorted(r["index_name"] for r in stats)
     if not names:
         return panel
     dates = index_long.select("date").distinct()
@@ -91,8 +96,13 @@ def join_market_indices(panel: DataFrame, index_long: DataFrame,
         series = index_long.where(F.col("index_name") == name).select(
             "date", F.col("value").alias(name))
         wide = wide.join(F.broadcast(series), "date", "left")
-    return panel.join(broadcast_if_bounded(wide), "date", "left").select(
-        *panel.columns, *names)
+    repeats = any(r["rows"] != r["dates"] for r in stats)
+    bound = sum(r["rows"] for r in stats)
+    if repeats or bound > BROADCAST_ROW_LIMIT:
+        wide = broadcast_if_bounded(wide)
+    else:
+        wide = F.broadcast(wide)
+    return panel.join(wide, "date", "left").select(*panel.columns, *names)
 
 
 def keep_symbols(df: DataFrame, symbols: DataFrame) -> DataFrame:
