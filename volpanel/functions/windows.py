@@ -7,91 +7,23 @@ the frame makes the statistic NaN.  Spark's ``avg``, ``sum`` and
 present (NaN sorts above every number); ``min`` and the quantiles need an
 explicit guard, done with the frame's ``max``.
 
-All windows share one partitioning and ordering, so Spark evaluates them
-after a single exchange and sort.
+All windows share one partitioning (the symbol) and ordering (the date),
+so Spark evaluates them after a single exchange and sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volpanel.functions.numeric import NAN, col_, quantile_from_sorted
+from volpanel.functions.numeric import NAN, quantile_from_sorted
 
 SYMBOL = "act_symbol"
 DATE = "date"
 
 
-def symbol_window(key: str = SYMBOL, order: str = DATE) -> WindowSpec:
-    """Rows of one symbol in date order."""
-    return Window.partitionBy(key).orderBy(order)
-
-
-def last_rows(n: int, w: WindowSpec | None = None) -> WindowSpec:
-    """Frame of the current row and the ``n - 1`` rows before it."""
-    return (w or symbol_window()).rowsBetween(-(n - 1), Window.currentRow)
-
-
-def running(w: WindowSpec | None = None) -> WindowSpec:
-    """Frame from the symbol's first row to the current row."""
-    return (w or symbol_window()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def full_frame(x: Column | str, n: int, w: WindowSpec | None = None) -> Column:
-    """True when the last ``n`` rows all hold a non-null ``x``."""
-    return F.count(col_(x)).over(last_rows(n, w)) == n
-
-
-def rolling(x: Column | str, n: int, fn: Callable[[Column], Column],
-            w: WindowSpec | None = None) -> Column:
-    """``fn`` over the last ``n`` rows, null unless all ``n`` are non-null."""
-    x = col_(x)
-    frame = last_rows(n, w)
-    return F.when(F.count(x).over(frame) == n, fn(x).over(frame))
-
-
-def rolling_mean(x, n, w=None) -> Column:
-    return rolling(x, n, F.avg, w)
-
-
-def rolling_sum(x, n, w=None) -> Column:
-    return rolling(x, n, F.sum, w)
-
-
-def rolling_std(x, n, w=None) -> Column:
-    """Sample standard deviation (divides by n - 1)."""
-    return rolling(x, n, F.stddev_samp, w)
-
-
-def rolling_var(x, n, w=None) -> Column:
-    """Sample variance (divides by n - 1)."""
-    return rolling(x, n, F.var_samp, w)
-
-
-def rolling_max(x, n, w=None) -> Column:
-    return rolling(x, n, F.max, w)
-
-
-def rolling_min(x, n, w=None) -> Column:
-    x = col_(x)
-    frame = last_rows(n, w)
-    return F.when(F.count(x).over(frame) == n,
-                  F.when(F.isnan(F.max(x).over(frame)), F.lit(NAN))
-                  .otherwise(F.min(x).over(frame)))
-
-
-def rolling_sorted(x: Column | str, n: int, w: WindowSpec | None = None) -> Column:
-    """Sorted array of the last ``n`` values, null unless all are non-null.
-
-    Sorting once per frame lets several quantiles share the work.
-    """
-    x = col_(x)
-    frame = last_rows(n, w)
-    return F.when(F.count(x).over(frame) == n, F.sort_array(F.collect_list(x).over(frame)))
-
-
 def quantiles_of_sorted(arr: Column, n: int, q: float) -> Column:
     """Linear quantile ``q`` of a sorted ``n``-array; NaN if the frame held a NaN."""
     return F.when(F.isnan(F.element_at(arr, n)), F.lit(NAN)).otherwise(
