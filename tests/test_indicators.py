@@ -175,3 +175,40 @@ def test_halted_day_gives_nan_not_null(spark, frames):
                                  & (F.col("date") < F.lit(halted + dt.timedelta(days=10))))
     assert frames_with_halt.where(F.isnan("CMF_10")).count() == 10
     assert out.where(F.col("CMF_10").isNull()).count() == 9
+
+
+def _as_dict(pdf):
+    return {(r["act_symbol"], r["date"]): r for r in pdf.to_dict("records")}
+
+
+def _same(a, b):
+    if a is None or b is None or (isinstance(a, float) and math.isnan(a)):
+        return (a is None and b is None) or (isinstance(a, float) and isinstance(b, float)
+                                             and math.isnan(a) and math.isnan(b))
+    return a == b
+
+
+def test_symbols_do_not_affect_each_other(spark, frames, computed):
+    alone = add_indicators(spark.createDataFrame(
+        frames["BBB"][["date", "act_symbol", "open", "high", "low", "close", "volume"]]),
+        CORE_GROUPS + EXTRA_GROUPS).toPandas()
+    together = computed["BBB"]
+    a, t = _as_dict(alone), _as_dict(together)
+    assert a.keys() == t.keys()
+    for k, row in a.items():
+        for col, v in row.items():
+            assert _same(v, t[k][col]) or np.isclose(v, t[k][col], rtol=1e-12), (k, col)
+
+
+def test_a_later_bar_changes_only_look_ahead_columns(spark, frames):
+    pdf = frames["AAA"][["date", "act_symbol", "open", "high", "low", "close", "volume"]]
+    short = add_indicators(spark.createDataFrame(pdf.iloc[:-1]), CORE_GROUPS + EXTRA_GROUPS).toPandas()
+    full = add_indicators(spark.createDataFrame(pdf), CORE_GROUPS + EXTRA_GROUPS).toPandas()
+    s, f = _as_dict(short), _as_dict(full)
+    look_ahead = {c for c in full.columns if c.endswith("_future") or c == "Chikou_Span"}
+    changed = set()
+    for k, row in s.items():
+        for col, v in row.items():
+            if not (_same(v, f[k][col]) or np.isclose(v, f[k][col], rtol=1e-12)):
+                changed.add(col)
+    assert changed <= look_ahead
