@@ -115,6 +115,11 @@ def drop_symbols(df: DataFrame, symbols: DataFrame) -> DataFrame:
     return df.join(symbols.select("act_symbol"), "act_symbol", "left_anti")
 
 
+def _month(c: str):
+    """The first day of the month of date column ``c`` (the keyless join's bucket)."""
+    return F.trunc(F.col(c), "month")
+
+
 def _asof_join_bucketed(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
                         payload: Sequence[str], direction: str, inclusive: bool) -> DataFrame:
     """As-of join on a date key alone, without a single ordered partition.
@@ -127,12 +132,11 @@ def _asof_join_bucketed(left: DataFrame, right: DataFrame, left_on: str, right_o
     """
     fields = [right_on] + list(payload)
     backward = direction == "backward"
-    bucket = lambda c: F.trunc(F.col(c), "month")
     right_struct = F.struct(*[F.col(c) for c in fields])
-    r_rows = right.select(bucket(right_on).alias("_b"), F.col(right_on).alias("_k"),
+    r_rows = right.select(_month(right_on).alias("_b"), F.col(right_on).alias("_k"),
                           right_struct.alias("_m"), F.lit(0 if inclusive else 1).alias("_side"))
     left_keys = left.select(F.col(left_on).alias("_k")).distinct()
-    l_rows = left_keys.select(bucket("_k").alias("_b"), "_k",
+    l_rows = left_keys.select(_month("_k").alias("_b"), "_k",
                               F.lit(None).cast(r_rows.schema["_m"].dataType).alias("_m"),
                               F.lit(1 if inclusive else 0).alias("_side"))
     order = ([F.col("_k").asc(), F.col("_side").asc()] if backward
@@ -146,7 +150,7 @@ def _asof_join_bucketed(left: DataFrame, right: DataFrame, left_on: str, right_o
     edge = (F.max_by if backward else F.min_by)("_m", "_k")
     per_bucket = r_rows.groupBy("_b").agg(edge.alias("_edge"))
     months = per_bucket.select("_b", "_edge").unionByName(
-        left_keys.select(bucket("_k").alias("_b"),
+        left_keys.select(_month("_k").alias("_b"),
                          F.lit(None).cast(per_bucket.schema["_edge"].dataType).alias("_edge"))
     ).groupBy("_b").agg(F.first("_edge", ignorenulls=True).alias("_edge"))
     carry_w = (Window.orderBy(F.col("_b").asc() if backward else F.col("_b").desc())
