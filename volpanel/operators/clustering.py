@@ -510,15 +510,25 @@ def _knee_eps(s: np.ndarray) -> tuple[float | None, str]:
     return float(np.percentile(s, 25)), "percentile"
 
 
+# Most neighbour distances the single-task knee search accepts (one per symbol).
+KNEE_MAX_VALUES = 10_000_000
+
+
 def estimate_eps(kdist: DataFrame) -> DataFrame:
     """One row (eps, method) from the k-distances (column ``kth_distance``, nulls ignored).
 
     The knee search walks the sorted curve once.  It runs as one Arrow task
     over one number per symbol (8 bytes each), after Spark has computed the
-    distances in parallel.
+    distances in parallel; the number of values is checked first and must
+    stay within ``KNEE_MAX_VALUES`` (80 MB), far above any count of listed
+    securities.
     """
     values = kdist.where(F.col("kth_distance").isNotNull()).select(
         F.lit(0).alias("_g"), "kth_distance")
+    n = values.count()
+    if n > KNEE_MAX_VALUES:
+        raise ValueError(f"{n} neighbour distances exceed the knee search bound "
+                         f"of {KNEE_MAX_VALUES}; pass eps explicitly")
 
     def knee(pdf: pd.DataFrame) -> pd.DataFrame:
         eps, method = _knee_eps(np.sort(pdf["kth_distance"].to_numpy(dtype=np.float64)))
