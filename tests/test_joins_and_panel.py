@@ -1,4 +1,7 @@
-"""As-of joins, weekly resampling, head/tail and the salted top-k on small rows."""
+"""As-of joins, weekly resampling, head/tail and the salted top-k.
+
+All rows are made up for the test, drawn from seeded random generators.
+"""
 
 from __future__ import annotations
 

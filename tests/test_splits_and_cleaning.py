@@ -1,4 +1,8 @@
-"""Split factors, split adjustment and the completeness filter on small hand-built rows."""
+"""Split factors, split adjustment and the completeness filter.
+
+The bars and split records are made up for the test (symbols, prices and
+dates are invented), including odd rows: repeats, nulls, zero and 1:1 factors.
+"""
 
 from __future__ import annotations
 
