@@ -38,6 +38,36 @@ def test_asof_backward_and_forward_brute_force(spark):
         assert got == sorted(want, key=lambda t: (t[0], t[1], t[2] or D(1, 1, 1)))
 
 
+def test_asof_keyed_across_empty_months_brute_force(spark):
+    # Sparse right rows leave whole months empty, so matches come from other month buckets.
+    rng = random.Random(3)
+    right = [(s, D(2020, 1, 1) + dt.timedelta(days=d), float(d))
+             for s in ("A", "B") for d in sorted(rng.sample(range(400), 8))]
+    left = [(s, D(2019, 12, 1) + dt.timedelta(days=rng.randrange(0, 480)))
+            for s in ("A", "B", "C") for _ in range(40)]
+    left += left[:5]  # repeated left rows are all kept
+    ldf = spark.createDataFrame(left, "sym string, d date")
+    rdf = spark.createDataFrame(right, "sym string, rd date, v double")
+    for direction in ("backward", "forward"):
+        for inclusive in (True, False):
+            got = sorted(((r.sym, r.d, r.rd, r.v) for r in asof_join(
+                ldf, rdf, "d", "rd", "sym", ["v"], direction, inclusive).collect()),
+                key=lambda t: (t[0], t[1], t[2] or D(1, 1, 1)))
+            want = []
+            for s, d in left:
+                if direction == "backward":
+                    cands = [(rd, v) for rs, rd, v in right
+                             if rs == s and (rd <= d if inclusive else rd < d)]
+                    pick = max(cands) if cands else (None, None)
+                else:
+                    cands = [(rd, v) for rs, rd, v in right
+                             if rs == s and (rd >= d if inclusive else rd > d)]
+                    pick = min(cands) if cands else (None, None)
+                want.append((s, d, pick[0], pick[1]))
+            assert got == sorted(want, key=lambda t: (t[0], t[1], t[2] or D(1, 1, 1))), (
+                direction, inclusive)
+
+
 def test_weekly_resample_sunday_weeks(spark):
     obs = spark.createDataFrame([
         ("A", D(2024, 1, 6), 0.1),   # Saturday

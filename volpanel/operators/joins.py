@@ -1,11 +1,13 @@
 """Joins of the panel: as-of matches, market indices and symbol filters.
 
 Spark has no as-of join operator.  Both directions are written as a union of
-the two sides tagged by origin, ordered per symbol by the join key, and a
-running ``last(..., ignorenulls)`` that carries the nearest right row to
-every left row: one exchange by symbol and a linear scan, with no candidate
-pairs.  The scan runs on the distinct left keys, so repeated left rows never
-pile up in one task; the match is joined back on the full key.
+the two sides tagged by origin, ordered by the join key within (symbol,
+month) buckets, and a running ``last(..., ignorenulls)`` that carries the
+nearest right row to every left row: a linear scan with no candidate pairs.
+Left keys with nothing in their own month take the nearest match of an
+earlier (later) month from a one-row-per-month table.  The scan runs on the
+distinct left keys, so repeated left rows never pile up in one task; the
+match is joined back on the full key.
 """
 
 from __future__ import annotations
@@ -39,33 +41,13 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     the left key.  ``payload`` columns of ``right`` (and its key, as
     ``right_on``) are added, null when nothing matches.  Left rows are all
     kept, repeats included.  ``right`` should hold one row per (by, key).
-    Without ``by`` the keys (dates) are cut into monthly buckets that are
-    scanned in parallel, see ``_asof_join_bucketed``.
+    ``by`` may be None to match on the date key alone.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
-    if not by:
-        return _asof_join_bucketed(left, right, left_on, right_on, payload, direction, inclusive)
-    keys = [by]
-    fields = [right_on] + list(payload)
-    left_keys = left.select(*keys, F.col(left_on).alias("_k")).distinct()
-    right_struct = F.struct(*[F.col(c) for c in fields])
-    r_rows = right.select(*keys, F.col(right_on).alias("_k"), right_struct.alias("_m"),
-                          F.lit(0 if inclusive else 1).alias("_side"))
-    l_rows = left_keys.select(*keys, "_k",
-                              F.lit(None).cast(r_rows.schema["_m"].dataType).alias("_m"),
-                              F.lit(1 if inclusive else 0).alias("_side"))
-    stacked = r_rows.unionByName(l_rows)
-    if direction == "backward":
-        order = [F.col("_k").asc(), F.col("_side").asc()]
-    else:
-        order = [F.col("_k").desc(), F.col("_side").asc()]
-    w = (Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order))
-    w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = (stacked.withColumn("_best", F.last("_m", ignorenulls=True).over(w))
-               .where(F.col("_m").isNull())
-               .select(*keys, F.col("_k").alias(left_on),
-                       *[F.col("_best").getField(c).alias(c) for c in fields]))
+    keys = [by] if by else []
+    matched = _asof_match_bucketed(left, right, left_on, right_on, keys, payload,
+                                   direction, inclusive)
     return left.join(matched, keys + [left_on], "left")
 
 
@@ -120,43 +102,51 @@ def _month(c: str):
     return F.trunc(F.col(c), "month")
 
 
-def _asof_join_bucketed(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-                        payload: Sequence[str], direction: str, inclusive: bool) -> DataFrame:
-    """As-of join on a date key alone, without a single ordered partition.
+def _asof_match_bucketed(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
+                         keys: Sequence[str], payload: Sequence[str], direction: str,
+                         inclusive: bool) -> DataFrame:
+    """The match of every distinct (keys, left key), scanned in monthly buckets.
 
-    Keys are cut into monthly buckets.  Inside a bucket the tagged union and
-    running ``last`` work as in the keyed join.  A left row with no match in
-    its own bucket takes the nearest right row of the nearest earlier
-    (backward) or later (forward) bucket; those come from a table with one
-    row per bucket, small enough to order in one task and to broadcast.
+    Dates are cut into (keys, month) buckets, so neither a symbol with a
+    long, dense history nor a join without keys ends up in one task.  Inside
+    a bucket the tagged union and running ``last`` find the nearest right
+    row.  A left key with no match in its own bucket takes the nearest right
+    row of the nearest earlier (backward) or later (forward) bucket of the
+    same keys; those come from a table with one row per (keys, month), which
+    is scanned per key in month order.
     """
     fields = [right_on] + list(payload)
     backward = direction == "backward"
     right_struct = F.struct(*[F.col(c) for c in fields])
-    r_rows = right.select(_month(right_on).alias("_b"), F.col(right_on).alias("_k"),
+    r_rows = right.select(*keys, _month(right_on).alias("_b"), F.col(right_on).alias("_k"),
                           right_struct.alias("_m"), F.lit(0 if inclusive else 1).alias("_side"))
-    left_keys = left.select(F.col(left_on).alias("_k")).distinct()
-    l_rows = left_keys.select(_month("_k").alias("_b"), "_k",
+    left_keys = left.select(*keys, F.col(left_on).alias("_k")).distinct()
+    l_rows = left_keys.select(*keys, _month("_k").alias("_b"), "_k",
                               F.lit(None).cast(r_rows.schema["_m"].dataType).alias("_m"),
                               F.lit(1 if inclusive else 0).alias("_side"))
     order = ([F.col("_k").asc(), F.col("_side").asc()] if backward
              else [F.col("_k").desc(), F.col("_side").asc()])
-    w = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = (r_rows.unionByName(l_rows)
                .withColumn("_best", F.last("_m", ignorenulls=True).over(w))
-               .where(F.col("_m").isNull()).select("_b", "_k", "_best"))
+               .where(F.col("_m").isNull()).select(*keys, "_b", "_k", "_best"))
     # Per bucket, its last (backward) or first (forward) right row, then the
-    # nearest one from strictly earlier (later) buckets: one row per month.
+    # nearest one from strictly earlier (later) buckets of the same keys.
     edge = (F.max_by if backward else F.min_by)("_m", "_k")
-    per_bucket = r_rows.groupBy("_b").agg(edge.alias("_edge"))
-    months = per_bucket.select("_b", "_edge").unionByName(
-        left_keys.select(_month("_k").alias("_b"),
+    per_bucket = r_rows.groupBy(*keys, "_b").agg(edge.alias("_edge"))
+    months = per_bucket.unionByName(
+        left_keys.select(*keys, _month("_k").alias("_b"),
                          F.lit(None).cast(per_bucket.schema["_edge"].dataType).alias("_edge"))
-    ).groupBy("_b").agg(F.first("_edge", ignorenulls=True).alias("_edge"))
-    carry_w = (Window.orderBy(F.col("_b").asc() if backward else F.col("_b").desc())
+    ).groupBy(*keys, "_b").agg(F.first("_edge", ignorenulls=True).alias("_edge"))
+    carry_w = ((Window.partitionBy(*keys) if keys else Window)
+               .orderBy(F.col("_b").asc() if backward else F.col("_b").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = months.select("_b", F.last("_edge", ignorenulls=True).over(carry_w).alias("_carry"))
-    matched = (scanned.join(F.broadcast(carry), "_b", "left")
-               .select(F.col("_k").alias(left_on), F.coalesce("_best", "_carry").alias("_hit")))
-    return left.join(matched.select(left_on, *[F.col("_hit").getField(c).alias(c)
-                                                for c in fields]), left_on, "left")
+    carry = months.select(*keys, "_b",
+                          F.last("_edge", ignorenulls=True).over(carry_w).alias("_carry"))
+    # Without keys the carry table has one row per calendar month, a bound
+    # small enough to broadcast; with keys it grows with them and the
+    # planner (or adaptive execution) chooses the join.
+    matched = (scanned.join(carry if keys else F.broadcast(carry), [*keys, "_b"], "left")
+               .select(*keys, F.col("_k").alias(left_on),
+                       F.coalesce("_best", "_carry").alias("_hit")))
+    return matched.select(*keys, left_on, *[F.col("_hit").getField(c).alias(c) for c in fields])
