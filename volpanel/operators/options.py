@@ -25,3 +25,27 @@ def nth_contract(chain: DataFrame, index: int = 10) -> DataFrame:
     ranked = top_k_per_group(chain, ["date", "act_symbol"], order, index + 1,
                              rank_col="_rank", collapse_copies=True)
     return ranked.where(F.col("_rank") == index + 1).select(*cols)
+
+
+def chain_summary(chain: DataFrame) -> DataFrame:
+    """One row per (date, act_symbol) chain describing its contracts.
+
+    Exact repeated rows count once.  ``call_put`` is compared case-folded, so
+    'Call', 'CALL' and 'call' are all calls.  ``mean_iv`` averages the
+    non-null implied volatilities; ``crossed_quotes`` counts contracts whose
+    bid is above their ask.  Every aggregate is combinable, so a deep chain
+    is partially aggregated before its rows leave their task.
+    """
+    side = F.lower(F.col("call_put"))
+    return (chain.dropDuplicates()
+            .groupBy("date", "act_symbol")
+            .agg(F.count(F.lit(1)).alias("contracts"),
+                 F.count(F.when(side == "call", 1)).alias("calls"),
+                 F.count(F.when(side == "put", 1)).alias("puts"),
+                 F.countDistinct("expiration").alias("expirations"),
+                 F.min("expiration").alias("first_expiration"),
+                 F.max("expiration").alias("last_expiration"),
+                 F.min("strike").alias("min_strike"),
+                 F.max("strike").alias("max_strike"),
+                 F.avg("vol").alias("mean_iv"),
+                 F.count(F.when(F.col("bid") > F.col("ask"), 1)).alias("crossed_quotes")))

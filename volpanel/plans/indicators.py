@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volpanel.operators.indicators import WINDOWS
-from volpanel.operators.joins import join_market_indices
+from volpanel.operators.cleaning import drop_copies
+from volpanel.operators.joins import asof_join, join_market_indices
 from volpanel.plans.features import indicator_panel, load_complete_bars, load_market_features
 from volpanel.sources.indices import index_series_long
-from volpanel.sources.market import read_daily_bars, read_index_history, read_stock_splits
+from volpanel.sources.market import (read_daily_bars, read_index_history, read_stock_splits,
+                                     read_volatility_history)
 
 
 def _per_window(patterns: Iterable[str], windows: Iterable[int] = WINDOWS) -> list[str]:
@@ -161,3 +164,29 @@ def join_indices(spark, folder):
 def market_feature_table(spark, folder):
     """The model-ready feature table (bars, all core indicators, indices; no nulls)."""
     return load_market_features(spark, folder)
+
+
+# Trading days per year, to annualise a daily volatility.
+TRADING_DAYS = 252
+
+
+def vendor_volatility_comparison(spark, folder, n: int = 30):
+    """The vendor's historical volatility beside our annualised Yang-Zhang volatility.
+
+    Each distinct volatility snapshot (date, act_symbol, hv_current,
+    iv_current) takes the latest complete-panel bar of its symbol on or
+    before its date, and that bar's ``YZVol_n`` times sqrt(252) as
+    ``yz_annualised``; ``hv_difference`` is yz_annualised - hv_current.  Bar
+    columns are null for snapshots before a symbol's first bar or of symbols
+    outside the complete panel.
+    """
+    vol = drop_copies(read_volatility_history(spark, folder)
+                      .select("date", "act_symbol", "hv_current", "iv_current"))
+    yz = indicator_job(spark, folder, ["yz"], [f"YZVol_{n}"], windows=[n]).select(
+        "act_symbol", F.col("date").alias("bar_date"), F.col(f"YZVol_{n}").alias("_yz"))
+    joined = asof_join(vol, yz, left_on="date", right_on="bar_date", by="act_symbol",
+                       payload=["_yz"], direction="backward")
+    annual = F.col("_yz") * F.lit(float(TRADING_DAYS) ** 0.5)
+    return joined.select("date", "act_symbol", "hv_current", "iv_current", "bar_date",
+                         annual.alias("yz_annualised"),
+                         (annual - F.col("hv_current")).alias("hv_difference"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from volpanel.operators.cleaning import drop_copies, log_symbol_counts
 from volpanel.operators.joins import asof_join
-from volpanel.operators.options import nth_contract
+from volpanel.operators.options import chain_summary, nth_contract
 from volpanel.operators.panel import head_tail, panel_stats, sample_symbols, slice_panel
 from volpanel.operators.resample import weekly_resample
 from volpanel.operators.splits import adjust_splits
@@ -136,3 +136,8 @@ def weekly_volatility_resample(spark: SparkSession, folder: str) -> DataFrame:
 def option_chain_nth_contract(spark: SparkSession, folder: str, index: int = 10) -> DataFrame:
     """The eleventh listed contract of each underlying's chain on each quote date."""
     return nth_contract(src.read_option_chain(spark, folder), index)
+
+
+def option_chain_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per underlying and quote date: contract counts, expirations, strike range, mean IV."""
+    return chain_summary(src.read_option_chain(spark, folder))
