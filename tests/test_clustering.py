@@ -141,3 +141,36 @@ def test_kmeans_partitions_into_nearest_means(points):
     for i, p in enumerate(pts):
         own = np.linalg.norm(p - means[lab[i]])
         assert all(own <= np.linalg.norm(p - m) + 1e-9 for m in means.values())
+
+
+def test_pca_loadings_reproduce_the_projection(spark):
+    # Made-up scaled profiles: 30 symbols, 5 correlated coordinates, one coordinate
+    # missing for one symbol (a missing coordinate counts as 0).
+    from volpanel.operators import profiles as pr
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(30, 2))
+    x = np.column_stack([base[:, 0], 2 * base[:, 0] + 0.1 * rng.normal(size=30), base[:, 1],
+                         -base[:, 1] + 0.3 * rng.normal(size=30), rng.normal(size=30)])
+    keys = [("f1", "mean"), ("f1", "std"), ("f2", "mean"), ("f2", "q25"), ("f3", "skew")]
+    rows = [(f"S{i:02d}", f, s, float(x[i, j])) for i in range(30) for j, (f, s) in enumerate(keys)
+            if not (i == 7 and j == 4)]
+    x[7, 4] = 0.0
+    scaled = spark.createDataFrame(rows, "act_symbol string, feature string, statistic string, scaled double")
+    vectors = pr.profile_vectors(scaled, keys)
+    model = cl.pca_fit(vectors, 3)
+    points = {r.act_symbol: (r.PC1, r.PC2, r.PC3) for r in cl.pca_project(vectors, model, 3).collect()}
+    load = cl.pca_loadings(spark, model, keys, 3).collect()
+    assert len(load) == 15
+    w = np.zeros((5, 3))
+    for r in load:
+        w[keys.index((r.feature, r.statistic)), r.component - 1] = r.loading
+    assert np.allclose(w.T @ w, np.eye(3), atol=1e-9)
+    for j in range(3):
+        assert w[np.argmax(np.abs(w[:, j])), j] > 0
+    centred = x - x.mean(0)
+    got = np.array([points[f"S{i:02d}"] for i in range(30)])
+    assert np.allclose(centred @ w, got, atol=1e-9)
+    # The axes are the leading eigenvectors of the sample covariance.
+    vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
+    top = vecs[:, np.argsort(vals)[::-1][:3]]
+    assert np.allclose(np.abs(top), np.abs(w), atol=1e-6)

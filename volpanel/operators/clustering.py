@@ -64,11 +64,7 @@ def pca_project(vectors: DataFrame, model, k: int = 3) -> DataFrame:
     MLlib's transform does not centre, so the projected mean (= mean · axes)
     is subtracted.  Columns: act_symbol, PC1..PCk.
     """
-    pc = model.pc.toArray()
-    signs = []
-    for j in range(k):
-        col = pc[:, j]
-        signs.append(1.0 if col[int(np.argmax(np.abs(col)))] >= 0 else -1.0)
+    signs = axis_signs(model, k)
     proj = model.transform(vectors).select(
         "act_symbol", vector_to_array("_proj").alias("_p"))
     proj = proj.select("act_symbol", *[(F.col("_p")[j] * F.lit(signs[j])).alias(f"_r{j}")
@@ -78,6 +74,31 @@ def pca_project(vectors: DataFrame, model, k: int = 3) -> DataFrame:
         "act_symbol", *[(F.col(f"_r{j}") - F.col(f"_m{j}")).alias(f"PC{j + 1}") for j in range(k)])
 
 
+def axis_signs(model, k: int) -> list[float]:
+    """+1 or -1 per axis, chosen so that the axis's largest loading (by magnitude) is positive."""
+    pc = model.pc.toArray()
+    return [1.0 if pc[int(np.argmax(np.abs(pc[:, j]))), j] >= 0 else -1.0 for j in range(k)]
+
+
+def pca_loadings(spark: SparkSession, model, keys: Sequence[tuple[str, str]],
+                 k: int = 3) -> DataFrame:
+    """The weight of each profile coordinate (feature, statistic) on each principal axis.
+
+    ``keys`` are the coordinates in vector order.  Axes carry the signs of
+    ``pca_project``, so a symbol's PCj is the sum over coordinates of
+    loading times its centred scaled value.  The table has one row per
+    (component, coordinate), a size fixed by the feature list; no rows
+    without a model.  Columns: component, feature, statistic, loading.
+    """
+    rows = []
+    if model is not None:
+        pc = model.pc.toArray()
+        for j, sign in enumerate(axis_signs(model, k)):
+            rows += [(j + 1, f, s, float(sign * pc[i, j])) for i, (f, s) in enumerate(keys)]
+    return spark.createDataFrame(
+        rows, "component int, feature string, statistic string, loading double")
+
+
 def explained_variance(spark: SparkSession, model) -> DataFrame:
     """Share of total variance per component and the running total (no rows without a model)."""
     ratios = [] if model is None else [float(x) for x in model.explainedVariance.toArray()]

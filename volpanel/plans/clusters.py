@@ -45,17 +45,25 @@ def study(spark: SparkSession, folder: str, start: str = STUDY_START, end: str =
 
 def projected(spark: SparkSession, folder: str, k: int = N_COMPONENTS, **kw):
     """(points, pca model): PC coordinates per profiled symbol, checkpointed."""
-    prof = checkpoint(study(spark, folder, **kw).profile)
-    vectors = checkpoint(pr.profile_vectors(pr.robust_scale(prof)))
+    points, model, _ = projection_axes(spark, folder, k, **kw)
+    return points, model
+
+
+def projection_axes(spark: SparkSession, folder: str, k: int = N_COMPONENTS, **kw):
+    """(points, pca model, coordinate keys): the projection and the (feature, statistic) order of its axes."""
+    scaled = pr.robust_scale(checkpoint(study(spark, folder, **kw).profile))
+    keys = sorted((r.feature, r.statistic)
+                  for r in scaled.select("feature", "statistic").distinct().collect())
+    vectors = checkpoint(pr.profile_vectors(scaled, keys))
     if vectors.limit(2).count() < 2:
         # A projection needs at least two profiled symbols; with fewer there
         # are no points (and no model) to cluster.
         empty = spark.createDataFrame(
             [], "act_symbol string, " + ", ".join(f"{c} double" for c in cl.PC_COLS[:k]))
-        return empty, None
+        return empty, None, keys
     model = cl.pca_fit(vectors, k)
     points = checkpoint(cl.pca_project(vectors, model, k))
-    return points, model
+    return points, model, keys
 
 
 def _eps_estimate(points: DataFrame, min_samples: int) -> DataFrame:
@@ -101,6 +109,12 @@ def explained_variance(spark, folder):
     return cl.explained_variance(spark, model)
 
 
+def cluster_pca_loadings(spark, folder):
+    """Weight of each profile coordinate on each of the first three principal axes."""
+    _, model, keys = projection_axes(spark, folder)
+    return cl.pca_loadings(spark, model, keys, N_COMPONENTS)
+
+
 def kmeans_clusters(spark, folder, k: int = 8):
     """Eight k-means clusters of the projected points, best of ten starts."""
     points, _ = projected(spark, folder)
