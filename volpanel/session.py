@@ -41,13 +41,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a local one only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as is.  A local scratch folder is only chosen when nothing is configured,
-    which is the case in single-machine runs and tests.
+    as is; without it the jobs refuse to run rather than write checkpoints
+    to one machine's disk.  A local scratch folder is only chosen when
+    nothing is configured on a ``local`` master (single-machine runs, tests).
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="volpanel-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
