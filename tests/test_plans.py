@@ -38,3 +38,9 @@ def test_ingest_prunes_columns(spark, sf001):
     df = market.ingest_daily_bars(spark, sf001).select("act_symbol")
     scan = next(line for line in _plan(df).splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<act_symbol:string>" in scan
+
+
+def test_option_chain_summary_shuffles_once(spark, sf001):
+    plan = _plan(market.option_chain_summary(spark, sf001))
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "hashpartitioning(date" in exchanges[0]

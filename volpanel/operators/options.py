@@ -33,11 +33,16 @@ def chain_summary(chain: DataFrame) -> DataFrame:
     Exact repeated rows count once.  ``call_put`` is compared case-folded, so
     'Call', 'CALL' and 'call' are all calls.  ``mean_iv`` averages the
     non-null implied volatilities; ``crossed_quotes`` counts contracts whose
-    bid is above their ask.  Every aggregate is combinable, so a deep chain
-    is partially aggregated before its rows leave their task.
+    bid is above their ask.
+
+    One exchange by (date, act_symbol) serves the copy removal, the distinct
+    expiration count and the per-chain aggregate, since each needs rows
+    clustered by keys that include the chain key.  A group is one day's
+    chain of one underlying, bounded by its listing, while a heavily quoted
+    underlying still spreads over its quote dates.
     """
     side = F.lower(F.col("call_put"))
-    return (chain.dropDuplicates()
+    return (chain.repartition("date", "act_symbol").dropDuplicates()
             .groupBy("date", "act_symbol")
             .agg(F.count(F.lit(1)).alias("contracts"),
                  F.count(F.when(side == "call", 1)).alias("calls"),
