@@ -1,4 +1,7 @@
-"""Option-chain summaries against a brute-force count over hand-built chains."""
+"""Option-chain summaries against a brute-force count over hand-built chains.
+
+The quotes are made up for the test.
+"""
 
 from __future__ import annotations
 
