@@ -27,7 +27,7 @@ from volpanel.llm.tables import keep_table, read_documents, text_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Labelled documents used for training at most: those with the smallest hashes of their ids.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 8_000
 #: Features chosen for each category, and the least chi-square value of a choice.
 FEATURES = 150
 MIN_CHI_SQUARE = 12
@@ -45,23 +45,24 @@ def features(text: str) -> set[str]:
     return words.union(*[{w[:n] + "-" for w in words if len(w) > n} for n in STEMS])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> np.ndarray:
-    """Weights and intercept (last) of an L2-penalised logistic regression, by accelerated gradients."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 12) -> np.ndarray:
+    """Weights and intercept (last) of an L2-penalised logistic regression, by Newton's method."""
     x = np.column_stack([x, np.ones(len(x), np.float32)]).astype(np.float32)
+    weights = np.zeros(x.shape[1])
     if not len(x):
-        return np.zeros(x.shape[1])
-    probe = np.ones(x.shape[1], np.float32)
-    for _ in range(20):  # the largest eigenvalue bounds the step
-        probe = x.T @ (x @ probe)
-        largest = np.linalg.norm(probe)
-        probe /= largest
-    rate = 1 / (largest / len(x) / 4 + penalty)
-    weights = ahead = np.zeros(x.shape[1], np.float32)
-    for k in range(steps):
-        error = 1 / (1 + np.exp(-(x @ ahead))) - y
-        moved = ahead - rate * (x.T @ error / len(x) + penalty * np.append(ahead[:-1], 0))
-        weights, ahead = moved, moved + k / (k + 3) * (moved - weights)
-    return weights.astype(np.float64)
+        weights[-1] = -30  # nothing is known of the category, so no document is put in it
+        return weights
+    ridge = np.full(x.shape[1], penalty)
+    ridge[-1] = 1e-6
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (chance - y) / len(x) + ridge * weights
+        bend = x.T @ (x * (chance * (1 - chance)).astype(np.float32)[:, None]) / len(x)
+        step = np.linalg.solve(bend + np.diag(ridge), slope)
+        weights -= step
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights
 
 
 def probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
