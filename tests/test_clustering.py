@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from volpanel.operators import clustering as cl
+from volpanel.plans import clusters
 
 
 def _points():
@@ -122,14 +123,70 @@ def test_silhouette_undefined_is_minus_one(spark):
     assert cl.silhouette(pts, labelled).first()["silhouette"] == -1.0
 
 
-def test_knee_peak_and_percentile_fallback():
-    # Steps of 1, 1, 0.1, 1, 1: the small step is the one prominent peak of -diff.
-    eps, method = cl._knee_eps(np.array([0.0, 1.0, 2.0, 2.1, 3.1, 4.1]))
-    assert (eps, method) == (2.0, "peak")
-    # Evenly spaced (exact binary fractions): no peak, so the 25th percentile.
-    flat = np.arange(20) * 0.25
-    eps, method = cl._knee_eps(flat)
-    assert method == "percentile" and math.isclose(eps, float(np.percentile(flat, 25)))
+def plain_knee(s: np.ndarray) -> tuple[float | None, str]:
+    """eps from a sorted k-distance curve: the first prominent peak of its negated steps.
+
+    g[i] = -(s[i+1] - s[i]).  A peak is an interior local maximum (a flat top
+    counts at its middle); its prominence is its height above the higher of
+    the lowest points on each side before a higher value.  The first peak
+    with prominence >= 10% of max(g) - min(g) gives eps = s[i]; with none,
+    the linear 25th percentile of s.
+    """
+    if len(s) == 0:
+        return None, "percentile"
+    g = -np.diff(s)
+    peaks = []
+    i, last = 1, len(g) - 1
+    while i < last:
+        if g[i - 1] < g[i]:
+            ahead = i + 1
+            while ahead < last and g[ahead] == g[i]:
+                ahead += 1
+            if g[ahead] < g[i]:
+                peaks.append((i + ahead - 1) // 2)
+                i = ahead
+        i += 1
+    if peaks:
+        threshold = 0.1 * (g.max() - g.min())
+        for p in peaks:
+            j, left_min = p, g[p]
+            while j >= 0 and g[j] <= g[p]:
+                left_min = min(left_min, g[j])
+                j -= 1
+            j, right_min = p, g[p]
+            while j <= len(g) - 1 and g[j] <= g[p]:
+                right_min = min(right_min, g[j])
+                j += 1
+            if g[p] - max(left_min, right_min) >= threshold:
+                return float(s[p]), "peak"
+    return float(np.percentile(s, 25)), "percentile"
+
+
+def curves():
+    rng = np.random.default_rng(4)
+    yield np.array([0.0, 1.0, 2.0, 2.1, 3.1, 4.1])
+    yield np.arange(20) * 0.25  # evenly spaced: no peak
+    yield np.array([3.0])
+    for size in (9, 40, 90):
+        yield np.sort(rng.integers(0, 60, size) / 8.0)  # ties and flat tops
+        yield np.cumsum(rng.exponential(size=size))
+
+
+@pytest.mark.parametrize("curve", list(curves()), ids=len)
+def test_knee_over_many_chunks_matches_the_plain_search(spark, monkeypatch, curve):
+    monkeypatch.setattr(cl, "KNEE_CHUNK", 7)
+    rows = spark.createDataFrame([(float(v),) for v in curve] + [(None,)], "kth_distance double").repartition(4)
+    got, expected = cl.estimate_eps(rows).first(), plain_knee(curve)
+    assert got.method == expected[1] and math.isclose(got.eps, expected[0])
+
+
+def test_a_lone_symbol_lies_at_the_origin(spark, monkeypatch):
+    profile = spark.createDataFrame(
+        [("A", "x", 2.0, 1.0, 0.0, 2.0, 1.0, 3.0)], "act_symbol string, feature string, mean double, "
+        "std double, skew double, median double, q25 double, q75 double")
+    monkeypatch.setattr(clusters, "study", lambda *a, **k: clusters.Study(None, None, profile))
+    points, _ = clusters.projected(spark, "")
+    assert [tuple(r) for r in points.collect()] == [("A", 0.0, 0.0, 0.0)]
 
 
 def test_kmeans_partitions_into_nearest_means(points):

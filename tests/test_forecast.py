@@ -81,6 +81,14 @@ def test_each_model_trains_on_one_fold_only(trained, features):
             assert math.isclose(r.volatility_pred, direct[(r.act_symbol, r.date)])
 
 
+def test_repeated_dates_are_scored_once_each(trained):
+    models, table = trained
+    doubled = table.drop("fold").unionByName(table.drop("fold"))
+    scored = fc.predict_paired(models, doubled, carry=True)
+    assert scored.count() == doubled.count()
+    assert scored.select("row.label").exceptAll(doubled.select("label")).count() == 0
+
+
 def test_missing_feature_is_an_error(trained, features):
     models, _ = trained
     with pytest.raises(ValueError, match="missing"):

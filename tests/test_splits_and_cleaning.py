@@ -11,6 +11,8 @@ import math
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from volpanel.operators.cleaning import drop_null_rows, remove_incomplete_symbols
 from volpanel.operators.splits import adjust_splits, cumulative_split_factor, split_factors
 from volpanel.sources.schemas import DAILY_BARS, STOCK_SPLITS
@@ -95,3 +97,10 @@ def test_drop_null_rows_keeps_nan_and_inf(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (float("inf"),), (None,)], "x double")
     assert drop_null_rows(df).count() == 3
     assert drop_null_rows(df).where(F.isnan("x")).count() == 1
+
+
+def test_csv_with_reordered_header_fails(spark, tmp_path):
+    from volpanel.sources.market import read_table
+    (tmp_path / "stock_splits.csv").write_text("act_symbol,ex_date,for_factor,to_factor\nA,2020-01-02,1.0,2.0\n")
+    with pytest.raises(Exception, match="(?i)header|field"):
+        read_table(spark, str(tmp_path), "stock_splits", fmt="csv").collect()

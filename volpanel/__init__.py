@@ -16,7 +16,6 @@ Sub-packages:
   joins, panel utilities, profiles, clustering, forecasting, evaluation).
 * ``plans``     - ready-made jobs that read the market tables from a folder
   and return the result DataFrame of one named analysis.
-* ``streaming`` - incremental forms of the jobs that make sense on a stream.
 """
 
 __version__ = "0.1.0"

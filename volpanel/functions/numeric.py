@@ -55,12 +55,6 @@ def zero_if_not_finite(x: Column | str) -> Column:
     return F.when(is_finite(x), x).otherwise(F.lit(0.0))
 
 
-def zero_if_null_or_inf(x: Column | str) -> Column:
-    """Null and ±inf become 0.0; NaN is kept (it is treated as missing by the caller)."""
-    x = col_(x)
-    return F.when(x.isNull() | (F.abs(x) == F.lit(INF)), F.lit(0.0)).otherwise(x)
-
-
 def round_half_away(x: Column | str, digits: int = 2) -> Column:
     """Round to ``digits`` decimals, halves away from zero, on the scaled value.
 
@@ -86,13 +80,3 @@ def quantile_from_sorted(arr: Column, n: int, q: float) -> Column:
         return lower
     upper = F.element_at(arr, lo + 2)
     return lower + (upper - lower) * F.lit(frac)
-
-
-def quantile_from_sorted_dynamic(arr: Column, size: Column, q: float) -> Column:
-    """Linear quantile of a sorted array whose length is only known per row."""
-    pos = (size - 1).cast("double") * F.lit(q)
-    lo = F.floor(pos).cast("int")
-    frac = pos - lo
-    lower = F.element_at(arr, lo + 1)
-    upper = F.element_at(arr, F.least(lo + 2, size))
-    return F.when(size > 0, lower + (upper - lower) * frac)

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volpanel.functions.quantiles import exact_quantiles, with_positions
 from volpanel.operators.profiles import one_row_join
 from volpanel.session import checkpoint
 
@@ -492,73 +493,71 @@ def silhouette(points: DataFrame, labelled: DataFrame, coords: Sequence[str] = P
 
 # -- density radius -----------------------------------------------------------------
 
-def _knee_eps(s: np.ndarray) -> tuple[float | None, str]:
-    """eps from a sorted k-distance curve: the first prominent peak of its negated steps.
+#: Positions of the sorted curve that one window task scans.
+KNEE_CHUNK = 100_000
+#: A peak's least height over its surroundings, as a share of the steps' range.
+KNEE_PROMINENCE = 0.1
 
-    g[i] = -(s[i+1] - s[i]).  A peak is an interior local maximum (a flat top
-    counts at its middle); its prominence is its height above the higher of
-    the lowest points on each side before a higher value.  The first peak
-    with prominence >= 10% of max(g) - min(g) gives eps = s[i]; with none,
-    the linear 25th percentile of s.
+
+def _with_extreme(steps: DataFrame, extreme) -> DataFrame:
+    """``steps`` with ``so_far``: the running minimum or maximum of ``g`` by ``pos``.
+
+    Each chunk of positions is scanned on its own; what earlier chunks reached
+    comes from a table with one row per chunk.
     """
-    if len(s) == 0:
-        return None, "percentile"
-    g = -np.diff(s)
-    peaks = []
-    i, last = 1, len(g) - 1
-    while i < last:
-        if g[i - 1] < g[i]:
-            ahead = i + 1
-            while ahead < last and g[ahead] == g[i]:
-                ahead += 1
-            if g[ahead] < g[i]:
-                peaks.append((i + ahead - 1) // 2)
-                i = ahead
-        i += 1
-    if peaks:
-        threshold = 0.1 * (g.max() - g.min())
-        for p in peaks:
-            j, left_min = p, g[p]
-            while j >= 0 and g[j] <= g[p]:
-                left_min = min(left_min, g[j])
-                j -= 1
-            j, right_min = p, g[p]
-            while j <= len(g) - 1 and g[j] <= g[p]:
-                right_min = min(right_min, g[j])
-                j += 1
-            if g[p] - max(left_min, right_min) >= threshold:
-                return float(s[p]), "peak"
-    return float(np.percentile(s, 25)), "percentile"
-
-
-# Most neighbour distances the single-task knee search accepts (one per symbol).
-KNEE_MAX_VALUES = 10_000_000
+    chunked = steps.withColumn("chunk", F.floor(F.col("pos") / KNEE_CHUNK))
+    per_chunk = chunked.groupBy("chunk").agg(extreme("g").alias("reached"))
+    before = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select("chunk", extreme("reached").over(before).alias("carried"))
+    inside = Window.partitionBy("chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    pick = F.least if extreme is F.min else F.greatest
+    return chunked.withColumn("inside", extreme("g").over(inside)).join(carried, "chunk").withColumn(
+        "so_far", pick("inside", "carried"))
+
+
+def _first_prominent_peak(steps: DataFrame) -> int | None:
+    """Position of the first peak of ``g`` that stands out on both sides, or None.
+
+    The curve first climbs by the needed height above its lowest point so far,
+    then falls by it below its highest point since; the peak is that highest
+    point (the middle of a flat top).
+    """
+    low, high = steps.agg(F.min("g"), F.max("g")).first()
+    if low is None or high == low:
+        return None
+    height = KNEE_PROMINENCE * (high - low)
+    climbed = _with_extreme(steps, F.min).where(F.col("g") - F.col("so_far") >= height).agg(F.min("pos")).first()[0]
+    if climbed is None:
+        return None
+    after = steps.where(F.col("pos") >= climbed)
+    fallen = _with_extreme(after, F.max).where(F.col("so_far") - F.col("g") >= height).agg(F.min("pos")).first()[0]
+    if fallen is None:
+        return None
+    between = after.where(F.col("pos") <= fallen)
+    top, first = between.agg(F.max("g"), F.min(F.struct(-F.col("g"), "pos"))["pos"]).first()
+    end = between.where((F.col("pos") > first) & (F.col("g") < top)).agg(F.min("pos")).first()[0]
+    return (first + end - 1) // 2
 
 
 def estimate_eps(kdist: DataFrame) -> DataFrame:
     """One row (eps, method) from the k-distances (column ``kth_distance``, nulls ignored).
 
-    The knee search walks the sorted curve once.  It runs as one Arrow task
-    over one number per symbol (8 bytes each), after Spark has computed the
-    distances in parallel; the number of values is checked first and must
-    stay within ``KNEE_MAX_VALUES`` (80 MB), far above any count of listed
-    securities.
+    The radius is the distance at the knee of the sorted curve: the first peak
+    of its negated steps that stands out by a tenth of their range.  Without
+    one it is the 25th percentile, and null when there is no distance at all.
+    The curve stays distributed: positions come from a distributed sort, and
+    running extremes from chunks.
     """
-    values = kdist.where(F.col("kth_distance").isNotNull()).select(
-        F.lit(0).alias("_g"), "kth_distance")
-    n = values.count()
-    if n > KNEE_MAX_VALUES:
-        raise ValueError(f"{n} neighbour distances exceed the knee search bound "
-                         f"of {KNEE_MAX_VALUES}; pass eps explicitly")
-
-    def knee(pdf: pd.DataFrame) -> pd.DataFrame:
-        eps, method = _knee_eps(np.sort(pdf["kth_distance"].to_numpy(dtype=np.float64)))
-        return pd.DataFrame({"eps": [eps], "method": [method]})
-
-    found = values.groupBy("_g").applyInPandas(knee, "eps double, method string")
-    empty = kdist.sparkSession.createDataFrame([(None, "percentile")], "eps double, method string")
-    # No finite distance at all (too few points): eps is undefined.
-    return found.unionByName(empty).orderBy(F.col("eps").isNull()).limit(1)
+    values = kdist.where(F.col("kth_distance").isNotNull()).select(F.col("kth_distance").cast("double").alias("s"))
+    curve = checkpoint(with_positions(values, [F.col("s")]))
+    following = curve.select((F.col("pos") - 1).alias("pos"), F.col("s").alias("next"))
+    steps = checkpoint(curve.join(following, "pos").select("pos", (F.col("s") - F.col("next")).alias("g")))
+    peak = _first_prominent_peak(steps)
+    if peak is None:
+        found = (exact_quantiles(curve, "s", [0.25])[0], "percentile")
+    else:
+        found = (curve.where(F.col("pos") == peak).first()["s"], "peak")
+    return kdist.sparkSession.createDataFrame([found], "eps double, method string")
 
 
 MIN_SAMPLES_GRID = [3, 5, 8, 10, 15, 20, 25]

@@ -154,50 +154,56 @@ def fit_paired(table: DataFrame, folds: DataFrame, feature_cols: Sequence[str],
                         {"model_1": counts.get(FOLD_A, 0), "model_2": counts.get(FOLD_B, 0)})
 
 
-def predict_paired(models: PairedModels, features: DataFrame) -> DataFrame:
+def predict_paired(models: PairedModels, features: DataFrame, carry: bool = False) -> DataFrame:
     """Score every row with the model that never trained on its symbol.
 
     Fold A rows get model 2, fold B rows model 1; rows of symbols in neither
     fold are dropped.  A feature column missing from ``features`` is an
-    error.  Columns: act_symbol, date, fold, volatility_pred.
+    error.  Columns: act_symbol, date, fold, volatility_pred; with ``carry``
+    also the row itself as the struct ``row``, so nothing has to be joined
+    back on a date that may be repeated.
     """
     missing = [c for c in models.feature_cols if c not in features.columns]
     if missing:
         raise ValueError(f"feature columns missing for prediction: {missing}")
-    rows = with_folds(features, models.folds).select(
-        "act_symbol", "date", "fold", *[sanitized(c).alias(c) for c in models.feature_cols])
+    whole = features.select(F.struct("*").alias("row"), *features.columns)
+    rows = with_folds(whole, models.folds).select(
+        "act_symbol", "date", "fold", *(["row"] if carry else []), *[sanitized(c).alias(c) for c in models.feature_cols])
     parts = [(models.model_2, rows.where(F.col("fold") == FOLD_A)),
              (models.model_1, rows.where(F.col("fold") == FOLD_B))]
     return _score(parts, rows)
 
 
-_SCORED = ["act_symbol", "date", "fold", "volatility_pred"]
+_SCORED = ["act_symbol", "date", "fold", "volatility_pred", "row"]
 
 
 def _score(parts, rows: DataFrame) -> DataFrame:
     """Union of each (model, rows) part's forecasts; parts without a model give no rows."""
-    scored = [model.transform(part).select(*_SCORED) for model, part in parts if model is not None]
+    columns = [c for c in _SCORED if c != "row" or c in rows.columns]
+    scored = [model.transform(part).select(*columns) for model, part in parts if model is not None]
     if not scored:
-        return rows.select("act_symbol", "date", "fold",
-                           F.lit(None).cast("double").alias("volatility_pred")).limit(0)
+        return rows.withColumn("volatility_pred", F.lit(None).cast("double")).select(*columns).limit(0)
     out = scored[0]
     for more in scored[1:]:
         out = out.unionByName(more)
     return out
 
 
-def predict_any(models: PairedModels, rows: DataFrame) -> DataFrame:
+def predict_any(models: PairedModels, rows: DataFrame, carry: bool = False) -> DataFrame:
     """Score every row, including symbols in neither fold.
 
     Fold A symbols get model 2; all others, fold B or unknown, get model 1.
-    When one model is missing the other scores everything.  Columns: act_symbol, date, fold (null when unknown), volatility_pred.
+    When one model is missing the other scores everything.  Columns:
+    act_symbol, date, fold (null when unknown), volatility_pred and, with
+    ``carry``, the row itself as the struct ``row``.
     """
     missing = [c for c in models.feature_cols if c not in rows.columns]
     if missing:
         raise ValueError(f"feature columns missing for prediction: {missing}")
     folds = broadcast_if_bounded(models.folds.select("act_symbol", "fold"))
-    prepared = rows.join(folds, "act_symbol", "left").select(
-        "act_symbol", "date", "fold", *[sanitized(c).alias(c) for c in models.feature_cols])
+    whole = rows.select(F.struct("*").alias("row"), *rows.columns)
+    prepared = whole.join(folds, "act_symbol", "left").select(
+        "act_symbol", "date", "fold", *(["row"] if carry else []), *[sanitized(c).alias(c) for c in models.feature_cols])
     in_a = F.coalesce(F.col("fold") == F.lit(FOLD_A), F.lit(False))
     for_a = models.model_2 or models.model_1
     for_rest = models.model_1 or models.model_2

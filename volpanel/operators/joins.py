@@ -92,11 +92,6 @@ def keep_symbols(df: DataFrame, symbols: DataFrame) -> DataFrame:
     return df.join(symbols.select("act_symbol"), "act_symbol", "left_semi")
 
 
-def drop_symbols(df: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose act_symbol does not appear in ``symbols`` (an anti join)."""
-    return df.join(symbols.select("act_symbol"), "act_symbol", "left_anti")
-
-
 def _month(c: str):
     """The first day of the month of date column ``c`` (the keyless join's bucket)."""
     return F.trunc(F.col(c), "month")

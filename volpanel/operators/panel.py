@@ -33,8 +33,12 @@ def slice_panel(df: DataFrame, symbols: Sequence[str] | None = None, start=None,
 
 
 def seeded_rank_key(seed: int, col: str = "act_symbol"):
-    """A per-value pseudo-random key: same seed and value, same key."""
-    return F.xxhash64(F.lit(int(seed)), F.col(col))
+    """A per-value pseudo-random key for samples: same seed and value, same key.
+
+    The purpose is part of the hash, so a sample doesn't follow the order in
+    which the same seed deals symbols into folds.
+    """
+    return F.xxhash64(F.lit("sample"), F.lit(int(seed)), F.col(col))
 
 
 def sample_symbol_keys(df: DataFrame, n: int, seed: int = 42) -> DataFrame:

@@ -56,11 +56,9 @@ def projection_axes(spark: SparkSession, folder: str, k: int = N_COMPONENTS, **k
                   for r in scaled.select("feature", "statistic").distinct().collect())
     vectors = checkpoint(pr.profile_vectors(scaled, keys))
     if vectors.limit(2).count() < 2:
-        # A projection needs at least two profiled symbols; with fewer there
-        # are no points (and no model) to cluster.
-        empty = spark.createDataFrame(
-            [], "act_symbol string, " + ", ".join(f"{c} double" for c in cl.PC_COLS[:k]))
-        return empty, None, keys
+        # A lone symbol has no variance to project, so it lies at the origin.
+        points = vectors.select("act_symbol", *[F.lit(0.0).alias(c) for c in cl.PC_COLS[:k]])
+        return checkpoint(points), None, keys
     model = cl.pca_fit(vectors, k)
     points = checkpoint(cl.pca_project(vectors, model, k))
     return points, model, keys

@@ -79,10 +79,9 @@ def train(spark: SparkSession, folder: str, target: str = TARGET, ratio: float =
 
 def _test_scores(trained: Trained) -> DataFrame:
     """Test-fold predictions of the usable rows: model, prediction and target."""
-    scored = fc.predict_paired(trained.models, trained.features)
-    clean = trained.table.select("act_symbol", "date", F.col("label").alias("target"))
-    return scored.join(clean, ["act_symbol", "date"]).withColumn(
-        "model", fc.model_of_fold(F.col("fold")))
+    scored = fc.predict_paired(trained.models, trained.table.drop("fold"), carry=True)
+    return scored.select("act_symbol", "date", "fold", "volatility_pred", F.col("row.label").alias("target"),
+                         fc.model_of_fold(F.col("fold")).alias("model"))
 
 
 # -- training and its products -------------------------------------------------------
@@ -236,8 +235,8 @@ def _model_summary(spark, folder, tickers=None) -> DataFrame:
     rows = ev.evaluation_rows(trained.features)
     if tickers:
         rows = rows.where(F.col("act_symbol").isin(list(tickers)))
-    forecast = fc.predict_any(trained.models, rows)
-    scored = checkpoint(ev.with_model(rows, forecast))
+    forecast = fc.predict_any(trained.models, rows, carry=True).select("row.*", "volatility_pred")
+    scored = checkpoint(ev.with_model(forecast))
     return ev.best_rival_summary(_scorecard(scored), trained.models.folds)
 
 

@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, folder: str, name: str,
         df = spark.read.parquet(table_path(folder, name))
     elif fmt == "csv":
         # Text sources carry no types: apply the declared schema, fail on bad rows.
-        df = (spark.read.schema(expected).option("header", True)
+        df = (spark.read.schema(expected).option("header", True).option("enforceSchema", False)
               .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
               .csv(os.path.join(folder, f"{name}.csv")))
     else:
