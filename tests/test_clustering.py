@@ -10,6 +10,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from volpanel.operators import clustering as cl
 from volpanel.plans import clusters
@@ -180,6 +181,19 @@ def test_knee_over_many_chunks_matches_the_plain_search(spark, monkeypatch, curv
     assert got.method == expected[1] and math.isclose(got.eps, expected[0])
 
 
+@pytest.mark.parametrize("count", [0, 1, 4, 30])
+def test_eps_grid_spans_neighbour_distances(points, spark, count):
+    pts, df = points
+    few = pts[:count]
+    rows = cl.eps_grid(df.where(F.col("act_symbol") < f"S{count:03d}")).orderBy("eps_step", "min_samples").collect()
+    assert len(rows) == (105 if count else 0)
+    if count:
+        far = np.sort(np.linalg.norm(few[:, None] - few[None], axis=2), axis=1)
+        lo = max(0.001, np.percentile(far[:, min(5, count - 1)], 10))
+        hi = max(lo, np.percentile(far[:, min(15, count - 1)], 90))
+        assert np.allclose([r.eps for r in rows[::7]], np.linspace(lo, hi, 15))
+
+
 def test_a_lone_symbol_lies_at_the_origin(spark, monkeypatch):
     profile = spark.createDataFrame(
         [("A", "x", 2.0, 1.0, 0.0, 2.0, 1.0, 3.0)], "act_symbol string, feature string, mean double, "

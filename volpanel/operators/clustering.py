@@ -566,21 +566,24 @@ EPS_STEPS = 15
 
 def eps_grid(points: DataFrame, coords: Sequence[str] = PC_COLS, steps: int = EPS_STEPS,
              min_samples: Sequence[int] = MIN_SAMPLES_GRID) -> DataFrame:
-    """The (eps_step, eps, min_samples) pairs of the density search.
+    """The (eps_step, eps, min_samples) pairs of the density search; no rows without points.
 
     lo = max(0.001, linear q10 of the 5th-neighbour distance), hi = linear
-    q90 of the 15th-neighbour distance; eps takes ``steps`` evenly spaced
-    values from lo to hi inclusive.
+    q90 of the 15th-neighbour distance, lo at least; eps takes ``steps``
+    evenly spaced values from lo to hi inclusive.  Fewer points than that use
+    their farthest neighbour.
     """
-    kd = knn_distances(points, [5, 15], coords)
-    bounds = kd.agg(F.percentile("d5", 0.1).alias("_q10"), F.percentile("d15", 0.9).alias("_hi")) \
-        .select(F.greatest(F.lit(0.001), F.col("_q10")).alias("_lo"), "_hi")
-    last = steps - 1
-    grid = bounds.select("_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("eps_step"))
-    eps = F.when(F.col("eps_step") == last, F.col("_hi")).otherwise(
-        F.col("_lo") + F.col("eps_step") * ((F.col("_hi") - F.col("_lo")) / F.lit(float(last))))
-    return grid.select(F.col("eps_step").cast("int"), eps.alias("eps"),
-                       F.explode(F.array(*[F.lit(int(m)) for m in min_samples])).alias("min_samples"))
+    n = points.count()
+    ranks = [min(5, n - 1), min(15, n - 1)]
+    bounds = [0.0, 0.0]
+    if n > 1:
+        near = checkpoint(knn_distances(points, sorted(set(ranks)), coords))
+        bounds = [exact_quantiles(near, f"d{k}", [q])[0] for k, q in zip(ranks, (0.1, 0.9))]
+    lo = max(0.001, bounds[0])
+    hi, last = max(lo, bounds[1]), steps - 1
+    rows = [(step, hi if step == last else lo + step * ((hi - lo) / last), int(m))
+            for step in range(steps if n else 0) for m in min_samples]
+    return points.sparkSession.createDataFrame(rows, "eps_step int, eps double, min_samples int")
 
 
 def search_scores(points: DataFrame, grid: DataFrame, coords: Sequence[str] = PC_COLS,
