@@ -3,16 +3,18 @@
 For the usual tokenizers a token never crosses the start of a space that stands
 alone between two words: such a space begins the next word's tokens or is
 dropped.  So a text's ids are those of its words, each with its leading space,
-one after another, and the tokenizer only sees words that are new.  Texts in
-which a space touches other white space are given to the tokenizer whole.
+one after another.  A space that touches other white space stays inside its word.
+The tokenizer only sees words that are new, many at a time with a special token
+between them, which is faster than one by one.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from collections.abc import Callable, Iterable
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -22,10 +24,12 @@ from volpanel.llm.tables import worker_state
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Characters of remembered words after which a worker starts afresh.
-REMEMBERED_CHARS = 24_000_000
-#: A space that isn't alone between two words.
-TOUCHING = re.compile(r"^ | $|\s | \s")
+#: Keys that a table remembers at most, some 200 bytes each; then the less used half goes.
+REMEMBERED = 400_000
+#: Keys that the tokenizer gets as one text.
+ENCODED_TOGETHER = 50
+#: A space that isn't alone between two words, and one that is.
+TOUCHING, ALONE = re.compile(r"^ | $|\s | \s"), re.compile(r"(?<=\S) (?=\S)")
 #: The key that closes a text.
 END = ("", "end")
 
@@ -38,30 +42,45 @@ class _Codes(dict):
         return code
 
 
+def in_one_array(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All lists one after another, and where each starts (one more entry than lists)."""
+    starts = np.zeros(len(found) + 1, np.int64)
+    np.cumsum([len(ids) for ids in found], out=starts[1:])
+    return np.fromiter(chain.from_iterable(found), np.int32, starts[-1]), starts
+
+
 class WordTable:
-    """Remembers the ids of every key that ``encode_new`` (keys to lists of ids) has encoded."""
+    """Remembers the ids of the keys that ``encode_new`` (keys to ids and starts) has encoded."""
 
-    def __init__(self, encode_new: Callable[[list], list]):
+    def __init__(self, encode_new: Callable[[list], tuple[np.ndarray, np.ndarray]]):
         self.encode_new = encode_new
-        self._forget()
+        self.codes, self.known = _Codes(), 0
+        self.ids, self.starts, self.uses = np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0, np.int64)
+
+    def _ids_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all codes in order, and where each code's start (one more entry than codes)."""
+        lengths = self.starts[codes + 1] - self.starts[codes]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[np.repeat(self.starts[codes] - before[:-1], lengths) + np.arange(before[-1])], before
 
-    def _forget(self) -> None:
-        self.codes, self.known, self.chars = _Codes(), 0, 0
-        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+    def _forget_half(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
+        keys = list(self.codes)
+        self.ids, self.starts = self._ids_of(kept)
+        self.uses, self.known = self.uses[kept] // 2, len(kept)
+        self.codes = _Codes(zip([keys[k] for k in kept.tolist()], range(len(kept))))
 
     def _learn(self) -> None:
         new = list(islice(self.codes, self.known, None))
         self.known = len(self.codes)
-        self.chars += sum(len(key) if isinstance(key, str) else len(key[0]) for key in new)
-        found = self.encode_new(new)
-        ends = self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
-        self.starts = np.concatenate([self.starts, ends])
+        ids, starts = self.encode_new(new)
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
 
     def lookup(self, texts: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts' keys in order, and where each text starts (one more entry than texts)."""
-        if self.chars > REMEMBERED_CHARS:
-            self._forget()
+        if self.known > REMEMBERED:
+            self._forget_half()
         code, codes, counts = self.codes.__getitem__, [], [0]
         for keys in texts:
             codes.extend(map(code, keys))
@@ -69,30 +88,41 @@ class WordTable:
         if len(self.codes) > self.known:
             self._learn()
         picked = np.array(codes, dtype=np.int64)
-        lengths = self.starts[picked + 1] - self.starts[picked]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.repeat(self.starts[picked] - before[:-1], lengths) + np.arange(before[-1])
-        return self.ids[source], before[counts]
+        self.uses = np.bincount(picked, minlength=self.known) + np.pad(self.uses, (0, self.known - len(self.uses)))
+        ids, before = self._ids_of(picked)
+        return ids, before[counts]
 
 
 class WordEncoder:
     """Ids of texts by a ``tokenizers`` definition (its JSON), each text closed by the id ``end``."""
 
     def __init__(self, definition: str, end: int):
+        # A task has one core; threads of the tokenizer would only take those of other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end = Tokenizer.from_str(definition), end
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.mark = min((i for i, token in special.items() if not (token.lstrip or token.rstrip)), default=None)
+        self.between = special[self.mark].content if special and self.mark is not None else ""
         self.table = WordTable(self._encode_new)
 
-    def _encode_new(self, keys: list) -> list[list[int]]:
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_new(self, keys: list) -> tuple[np.ndarray, np.ndarray]:
         texts = [" " + key if isinstance(key, str) else key[0] for key in keys]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return [[self.end] if key == END else ids for key, ids in zip(keys, found)]
+        found: list[list[int]] = []
+        for k in range(0, len(texts), ENCODED_TOGETHER):
+            some = texts[k:k + ENCODED_TOGETHER]
+            ids = self._ids([self.between.join(some)])[0] if self.between else []
+            cuts = [-1, *(at for at, i in enumerate(ids) if i == self.mark), len(ids)]
+            # Texts that hold the special token themselves are encoded one by one.
+            found += [ids[a + 1:b] for a, b in pairwise(cuts)] if len(cuts) == len(some) + 1 else self._ids(some)
+        return in_one_array([[self.end] if key == END else ids for key, ids in zip(keys, found)])
 
     @staticmethod
     def _keys(text: str) -> list:
         """Words that follow a space; what begins the text stands in a tuple, as it has none."""
-        if TOUCHING.search(text):
-            return [(text,), END]
-        words: list = text.split(" ")
+        words: list = ALONE.split(text) if TOUCHING.search(text) else text.split(" ")
         words[0] = (words[0],)
         words.append(END)
         return words

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from volpanel.llm.encoder import WordTable
+from volpanel.llm.encoder import WordTable, in_one_array
 from volpanel.llm.tables import read_documents, text_of, worker_state
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -122,7 +122,7 @@ class PieceCoder:
             result[k] = [i for p, c in spelled for i in ([p] if p >= 0 else self.byte_ids[list(c.encode())].tolist())]
         return result
 
-    def _encode_new(self, keys: list) -> list[list[int]]:
+    def _encode_new(self, keys: list) -> tuple[np.ndarray, np.ndarray]:
         words = [SPACE + key if isinstance(key, str) else key[0].replace(" ", SPACE) for key in keys]
         found: list[list[int]] = [[] for _ in words]
         sizes = np.array([len(w) for w in words])
@@ -133,7 +133,7 @@ class PieceCoder:
             for some in (same[k:k + block] for k in range(0, len(same) if size else 0, block)):
                 for k, ids in zip(some, self._viterbi([words[k] for k in some])):
                     found[k] = ids
-        return found
+        return in_one_array(found)
 
     @staticmethod
     def _keys(text: str) -> list:
