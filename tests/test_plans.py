@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
+from volpanel.plans import clusters, forecast
 from volpanel.plans import features as fp
 from volpanel.plans import market
 from volpanel.sources.market import read_daily_bars, read_index_history, read_stock_splits
@@ -44,3 +48,34 @@ def test_option_chain_summary_shuffles_once(spark, sf001):
     plan = _plan(market.option_chain_summary(spark, sf001))
     exchanges = [line for line in plan.splitlines() if "Exchange " in line]
     assert len(exchanges) == 1 and "hashpartitioning(date" in exchanges[0]
+
+
+def test_plain_split_adjustment_leaves_the_bars_in_place(spark, sf001):
+    bars_side = _plan(market.split_adjusted_bars(spark, sf001)).split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in bars_side and "Exchange hashpartitioning" not in bars_side
+
+
+def test_study_options_choose_the_symbols(spark, monkeypatch):
+    days = [dt.date(2020, 1, d) for d in range(1, 21)]
+    rows = [(s, d) for s, n in (("AAA", 20), ("BBB", 15), ("CCC", 5)) for d in days[:n]]
+    monkeypatch.setattr(clusters, "load_market_features",
+                        lambda *_: spark.createDataFrame(rows, "act_symbol string, date date").withColumn("YZVol_10", F.lit(1.0)))
+
+    def kept(**options):
+        return sorted(r.act_symbol for r in clusters.symbols_with_coverage(spark, "unused", **options).collect())
+
+    assert kept() == ["AAA", "BBB"]
+    assert kept(min_data_pct=90) == ["AAA"]
+    assert kept(end="2020-01-05") == ["AAA", "BBB", "CCC"]
+    assert kept(start="2020-01-16") == ["AAA"]
+    assert len(kept(max_stocks=1)) == 1
+
+
+def test_changed_inputs_change_their_state(spark, scratch_dir):
+    folder = f"{scratch_dir}/inputs"
+    for name in ("daily_bars", "stock_splits", "index_history"):
+        spark.range(3).write.parquet(f"{folder}/{name}.parquet")
+    before = forecast._input_state(spark, folder)
+    assert forecast._input_state(spark, folder) == before
+    spark.range(1).write.mode("append").parquet(f"{folder}/stock_splits.parquet")
+    assert forecast._input_state(spark, folder) != before

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 
 from volpanel.functions.numeric import INF
 
-log = logging.getLogger(__name__)
-
 VALUE_COLS = ["open", "high", "low", "close", "volume"]
 
 
@@ -62,11 +59,10 @@ def symbol_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     return b.unionByName(a)
 
 
-def log_symbol_counts(before: DataFrame, after: DataFrame) -> tuple[int, int]:
-    """Compute and log how many symbols a filter kept (one small job)."""
+def report_symbol_counts(before: DataFrame, after: DataFrame) -> tuple[int, int]:
+    """Compute and print how many symbols a filter kept."""
     counts = {r.stage: r.symbols for r in symbol_counts(before, after).collect()}
-    log.info("symbols before filter: %d, after: %d, removed: %d",
-             counts["before"], counts["after"], counts["before"] - counts["after"])
+    print(f"symbols before the filter: {counts['before']}, after: {counts['after']}")
     return counts["before"], counts["after"]
 
 

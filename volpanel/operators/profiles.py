@@ -17,18 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector
 
 from volpanel.functions.numeric import zero_if_not_finite
+from volpanel.operators.indicators import BAR_COLS, feature_columns
 from volpanel.operators.panel import slice_panel
 
-# Columns that never enter a profile: keys, bar fields and market index columns.
-PROFILE_EXCLUDE = ["act_symbol", "date", "open", "high", "low", "close", "volume",
-                   "gvz", "ovx", "vix", "vvix", "vxapl", "vxazn", "vxeem"]
-
 STATISTICS = ["mean", "std", "skew", "median", "q25", "q75"]
 
 
-def profile_features(columns: Sequence[str], exclude: Sequence[str] = PROFILE_EXCLUDE) -> list[str]:
-    """Columns whose name contains none of the ``exclude`` patterns (case-sensitive)."""
-    return [c for c in columns if not any(p in c for p in exclude)]
+def profile_features(columns: Sequence[str]) -> list[str]:
+    """The indicators among ``columns``: no keys, bar fields or market indices, whatever their names."""
+    indicators = set(feature_columns()) - set(BAR_COLS)
+    return [c for c in columns if c in indicators]
 
 
 def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ earlier price by ``to/for`` and multiplies every earlier volume by it.  A
 bar's multiplier is the product of the factors of all its symbol's splits
 whose ex-date is strictly after the bar's date.
 
-The multiplier is computed without a join between bars and splits: split
-rows are stacked under the bar rows and a running product over each
-symbol's rows in descending date order picks up exactly the later splits.
-On equal dates bars sort before splits, so a split never applies to its own
-ex-date.  This is one exchange by symbol and a linear scan.
+Bars that per-symbol steps follow are adjusted without a join: split rows are
+stacked under the bar rows and a running product over each symbol's rows in
+descending date order picks up exactly the later splits.  On equal dates bars
+sort before splits, so a split never applies to its own ex-date.  This is one
+exchange by symbol, which the later steps share, and a linear scan.
+
+Bars that are only adjusted aren't moved: each looks its multiplier up in its
+symbol's short list of splits, which is broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volpanel.functions.numeric import ieee_div, round_half_away
+from volpanel.operators.joins import broadcast_if_bounded
 
 PRICE_COLS = ["open", "high", "low", "close"]
 BAR_COLS = ["date", "act_symbol", "open", "high", "low", "close", "volume"]
@@ -80,6 +84,15 @@ def _multiplier_by_stacking(rows: DataFrame, factors: DataFrame, keep: list[str]
             .where(F.col("_kind") == 0).drop("_kind", "_factor", "_tag"))
 
 
+def _multiplier_by_lookup(bars: DataFrame, factors: DataFrame) -> DataFrame:
+    """Attach ``multiplier``: the cumulative factor of the symbol's first split after the bar's date."""
+    steps = cumulative_split_factor(factors).groupBy("act_symbol").agg(
+        F.sort_array(F.collect_list(F.struct("ex_date", "cumulative_factor"))).alias("_steps"))
+    later = F.filter("_steps", lambda step: step["ex_date"] > F.col("date"))
+    return bars.join(broadcast_if_bounded(steps), "act_symbol", "left").select(
+        *bars.columns, F.get(later, F.lit(0))["cumulative_factor"].alias("multiplier"))
+
+
 def _apply_multiplier(df: DataFrame) -> DataFrame:
     m = F.coalesce(F.col("multiplier"), F.lit(1.0))
     cols = []
@@ -104,9 +117,8 @@ def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False,
     With ``unique_keys=True`` the caller promises one row per (symbol, date)
     (for example after removing copies), and the bars themselves go through
     the per-symbol scan, leaving the result partitioned by symbol for the
-    windows that usually follow.  Otherwise the multiplier is computed on the
-    distinct (symbol, date) keys, so copies never crowd one symbol's task,
-    and joined back on the full key.  ``partitions`` fixes the number of
+    windows that usually follow.  Otherwise the bars stay where they are and look
+    their multiplier up by symbol.  ``partitions`` fixes the number of
     symbol partitions of the scan (otherwise adaptive execution sizes them).
     ``collapse_copies=True`` removes exact repeated bars first (after the
     exchange by symbol, which then serves every later per-symbol step) and
@@ -117,6 +129,4 @@ def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False,
     if unique_keys or collapse_copies:
         with_m = _multiplier_by_stacking(bars, factors, bars.columns, partitions, collapse_copies)
         return _apply_multiplier(with_m)
-    keys = bars.select("act_symbol", "date").distinct()
-    mult = _multiplier_by_stacking(keys, factors, ["act_symbol", "date"], partitions)
-    return _apply_multiplier(bars.join(mult, ["act_symbol", "date"], "left"))
+    return _apply_multiplier(_multiplier_by_lookup(bars, factors))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from volpanel.operators import clustering as cl
 from volpanel.operators import profiles as pr
+from volpanel.operators.panel import sample_symbols
 from volpanel.operators.ranking import top_k_per_group
 from volpanel.plans.features import load_market_features
 from volpanel.session import checkpoint
@@ -36,9 +37,12 @@ class Study:
 
 
 def study(spark: SparkSession, folder: str, start: str = STUDY_START, end: str = STUDY_END,
-          min_data_pct: float = MIN_DATA_PCT) -> Study:
+          min_data_pct: float = MIN_DATA_PCT, max_stocks: int | None = None, seed: int = 42) -> Study:
+    """The feature table and the profiles of its covered symbols, or of a seeded sample of ``max_stocks``."""
     features = checkpoint(load_market_features(spark, folder))
     covered = pr.coverage(features, start, end, min_data_pct)
+    if max_stocks is not None:
+        covered = sample_symbols(covered, max_stocks, seed)
     profile = pr.symbol_profile(features, covered, start, end)
     return Study(features, covered, profile)
 
@@ -79,10 +83,12 @@ def _dbscan_labels(points: DataFrame, eps: float | None, min_samples: int) -> Da
 
 # -- jobs ---------------------------------------------------------------------------
 
-def symbols_with_coverage(spark, folder):
-    """Symbols with at least 70% of the period's trading days in the feature table."""
-    s = study(spark, folder)
-    return s.covered
+def symbols_with_coverage(spark, folder, **period):
+    """Symbols with at least 70% of the period's trading days in the feature table.
+
+    ``period`` may set start, end, min_data_pct, max_stocks and seed, as for ``study``.
+    """
+    return study(spark, folder, **period).covered
 
 
 def symbol_profile(spark, folder):
@@ -176,10 +182,15 @@ def eps_grid(spark, folder):
     return cl.eps_grid(points)
 
 
-def cluster_parameter_search(spark, folder):
-    """DBSCAN scores over the radius grid; ``best`` marks the chosen pair."""
-    points, _ = projected(spark, folder)
-    return cl.search_scores(points, cl.eps_grid(points))
+def cluster_parameter_search(spark, folder, min_samples=tuple(cl.MIN_SAMPLES_GRID),
+                             max_noise_pct: float = 20.0, min_clusters: int = 3, **period):
+    """DBSCAN scores over the radius grid; ``best`` marks the chosen pair.
+
+    Pairs with more noise or fewer clusters than given are never chosen.
+    """
+    points, _ = projected(spark, folder, **period)
+    grid = cl.eps_grid(points, min_samples=min_samples)
+    return cl.search_scores(points, grid, max_noise_pct=max_noise_pct, min_clusters=min_clusters)
 
 
 def search_grid_pivot(spark, folder):
@@ -188,9 +199,12 @@ def search_grid_pivot(spark, folder):
 
 
 def volatility_clusters(spark, folder, algorithm: str = "dbscan", eps: float | None = None,
-                        min_samples: int = MIN_SAMPLES, k: int = 8):
-    """Symbols grouped by indicator behaviour: PC coordinates and cluster (-1 is noise)."""
-    points, _ = projected(spark, folder)
+                        min_samples: int = MIN_SAMPLES, k: int = 8, **period):
+    """Symbols grouped by indicator behaviour: PC coordinates and cluster (-1 is noise).
+
+    ``period`` may set start, end, min_data_pct, max_stocks and seed, as for ``study``.
+    """
+    points, _ = projected(spark, folder, **period)
     if algorithm == "kmeans":
         labels = cl.kmeans_clusters(points, k)
     else:

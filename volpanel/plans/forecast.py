@@ -16,7 +16,6 @@ forecast (the trailing 10-row Yang-Zhang volatility), which needs no model;
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from volpanel.functions.quantiles import exact_quantiles
 from volpanel.operators import evaluation as ev
 from volpanel.operators import forecast as fc
 from volpanel.operators.cleaning import usable_target
+from volpanel.operators.panel import sample_symbols
 from volpanel.plans.features import load_market_features
 from volpanel.session import checkpoint
 from volpanel.sources import model_store
@@ -52,10 +52,17 @@ def features_of(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(load_market_features(spark, folder))
 
 
+def _input_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes with the files of the feature table's inputs; only their listing is read."""
+    files = spark.read.format("binaryFile").load(
+        [f"{folder}/{name}.parquet" for name in ("daily_bars", "stock_splits", "index_history")])
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 def train(spark: SparkSession, folder: str, target: str = TARGET, ratio: float = 0.5,
           seed: int = 42, params: dict | None = None) -> Trained:
     """Fit (or reuse, within this application) the paired models of ``folder``."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), target, ratio, seed,
+    key = (spark.sparkContext.applicationId, folder, _input_state(spark, folder), target, ratio, seed,
            tuple(sorted((params or {}).items())))
     if key in _TRAINED:
         return _TRAINED[key]
@@ -70,10 +77,6 @@ def train(spark: SparkSession, folder: str, target: str = TARGET, ratio: float =
     _TRAINED[key] = trained
     if models.model_1 is None or models.model_2 is None:
         log.warning("a fold of %s has no usable rows; its model is missing", folder)
-    imp = fc.top_features(fc.importances(spark, models), 10).collect()
-    for r in imp:
-        log.info("%s top feature %d: %s (%.4f)", r["model"], r["rank"], r["feature"],
-                 r["importance"])
     return trained
 
 
@@ -123,8 +126,13 @@ def describe_target(spark, folder):
 
 
 def train_paired_forecasters(spark, folder, store: str | None = None):
-    """Train both models, store the bundle, and report train/test sizes and test metrics."""
+    """Train both models, store the bundle, and report train/test sizes and test metrics.
+
+    Each model's ten most important features are printed.
+    """
     trained = train(spark, folder)
+    for r in fc.top_features(fc.importances(spark, trained.models), 10).orderBy("model", "rank").collect():
+        print(f"{r['model']} feature {r['rank']}: {r['feature']} ({r['importance']:.4f})")
     metrics = fc.regression_metrics(_test_scores(trained))
     rows = trained.models.train_rows
     train_rows = (F.when(F.col("model") == "model_1", F.lit(rows["model_1"]))
@@ -230,19 +238,26 @@ def forecast_error_series(spark, folder):
     return ev.error_series(scored, scaled, chosen)
 
 
-def _model_summary(spark, folder, tickers=None) -> DataFrame:
+def _model_summary(spark, folder, tickers=None, sample: int | None = None, seed: int = 42,
+                   start: str = ev.EVAL_START, end: str = ev.EVAL_END) -> DataFrame:
     trained = train(spark, folder)
-    rows = ev.evaluation_rows(trained.features)
+    rows = ev.evaluation_rows(trained.features, start=start, end=end)
     if tickers:
         rows = rows.where(F.col("act_symbol").isin(list(tickers)))
+    if sample is not None:
+        rows = sample_symbols(rows, sample, seed)
     forecast = fc.predict_any(trained.models, rows, carry=True).select("row.*", "volatility_pred")
     scored = checkpoint(ev.with_model(forecast))
     return ev.best_rival_summary(_scorecard(scored), trained.models.folds)
 
 
-def forecast_vs_predictors_summary(spark, folder, tickers=None):
-    """Per symbol: the trained forecast against its best rival predictor."""
-    return _model_summary(spark, folder, tickers)
+def forecast_vs_predictors_summary(spark, folder, tickers=None, **chosen):
+    """Per symbol: the trained forecast against its best rival predictor.
+
+    ``chosen`` may set ``sample`` and ``seed`` for a random choice of symbols,
+    and the period from ``start`` up to ``end``.
+    """
+    return _model_summary(spark, folder, tickers, **chosen)
 
 
 def forecast_win_summary(spark, folder, tickers=None):

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volpanel.operators.cleaning import drop_copies, log_symbol_counts
+from volpanel.operators.cleaning import drop_copies, report_symbol_counts
 from volpanel.operators.joins import asof_join
 from volpanel.operators.options import chain_summary, nth_contract
 from volpanel.operators.panel import head_tail, panel_stats, sample_symbols, slice_panel
@@ -72,13 +72,12 @@ def split_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
 def complete_symbol_bars(spark: SparkSession, folder: str, report: bool = True) -> DataFrame:
     """Split-adjusted bars without copies, of symbols covering the whole panel with no null.
 
-    With ``report`` the symbol counts before and after the filter are logged
-    (one small aggregate job).
+    With ``report`` the symbol counts before and after the filter are printed.
     """
     bars = src.read_daily_bars(spark, folder)
     kept = complete_bars(bars, src.read_stock_splits(spark, folder))
     if report:
-        log_symbol_counts(bars, kept)
+        report_symbol_counts(bars, kept)
     return kept
 
 
