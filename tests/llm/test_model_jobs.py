@@ -76,6 +76,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[4].endswith("@mail.example.com") and new[4][2] == "." and new[6][4] == "-"
 
 
+def test_phone_numbers_as_people_write_them(spark):
+    """All numbers are made up."""
+    phones = ["+1 (017) 555-7713", "+1 (415) 555-2671", "(415) 555-2671", "415-555-2671", "415.555.2671", "1-415-555-2671",
+              "+49 30 1234567", "+49 (0)30 1234567", "030 1234567", "030/1234567", "0171-1234567", "0049 30 1234567",
+              "+33 1 23 45 67 89", "01 23 45 67 89", "0612345678", "+34 612 34 56 78", "612 34 56 78", "+44 20 7946 0958",
+              "020 7946 0958", "+39 06 1234567", "+351 21 123 4567"]
+    others = ["01.02.2024 12:30", "10 000 000", "+20 000 000", "1,234,567,890", "0.0123456789", "ISBN 978-3-16", "1700000000", "912 345 678"]
+    rows = spark.createDataFrame([(v, f"so {v} 10.20.30.40 or {v}.") for v in phones] + [(v, f"so {v} or") for v in others]
+                                 + [("named", "Teléfono: 912 345 678, call 5552671")], "value string, text string")
+    found = {r["value"]: r for r in pseudonyms.with_pseudonyms(rows).select("row.value", "clean", "found").collect()}
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    new = {}
+    for v in phones:
+        new[v] = found[v]["clean"][3:3 + len(v)]
+        assert (found[v]["found"], new[v] != v, shape(new[v])) == (3, True, shape(v)), v
+        assert found[v]["clean"].endswith(f" or {new[v]}."), v
+    assert [v for v in others if found[v]["clean"] != f"so {v} or"] == []
+    assert found["named"]["found"] == 2
+    digits = lambda v: "".join(c for c in new[v] if c.isdigit())
+    assert digits("+1 (415) 555-2671")[1:] == digits("415-555-2671") == digits("1-415-555-2671")[1:]
+    assert digits("+49 30 1234567")[2:] == digits("030 1234567")[1:] == digits("+49 (0)30 1234567")[3:]
+
+
 def test_permutation_has_no_collisions(spark):
     pairs = spark.range(2500).select(F.array((F.col("id") / 50).cast("int"), (F.col("id") % 50).cast("int")).alias("v"))
     moved = pairs.select(pseudonyms.permuted(F.col("v"), F.array(F.lit(50), F.lit(50)), "test", "key").alias("m"))

@@ -24,10 +24,28 @@ ROUNDS = 8
 FIRST_DATE, DATE_RADIX = "1900-01-01", 270
 
 MAIL = r"(?<![\w.+%-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?<!\w)\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
+#: What may stand between two digits of a phone number, and around numbers without a country code.
+GAP, START, END = r"\)? ?[/.-]? ?", r"(?<![\w+.,/-])", r"(?![\w-]|[.,]\d)"
+PHONE_WORDS = "phone|tel|telephone|call|mobile|cell|fax|whatsapp|telefon|handy|téléphone|portable|teléfono|móvil"
+#: With a country code: ten or nine digits where a country has a fixed length, else as far as the digits go.
+INTERNATIONAL = (rf"(?<![\w+])(?:\+|00(?=[1-9]\d{{0,2}}(?:{GAP}\(?\d){{7,11}}(?!\d)))(?:[17][ .-]?\(?\d(?:{GAP}\d){{9}}"
+                 rf"|(?:3[134]|4[18])[ .-]?(?:\(0\) ?)?\(?[1-9](?:{GAP}\d){{8}}"
+                 rf"|(?:39[ .-]?\(?0|[2-689]\d\d?[ .-]?(?:\(0\) ?)?\(?[1-9])(?:{GAP}(?!{ADDRESS}|{DATE})\d){{5,11}})(?!\d)")
+#: Without one: 415-555-2671, 01 23 45 67 89, 030 / 1234567, 612 34 56 78, and any digits after a word for phones.
+NATIONAL = "|".join((
+    rf"{START}(?:1[ .-])?(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{END}",
+    rf"{START}0[1-9](?:[ .-]\d\d){{4}}{END}",
+    rf"{START}(?!\d\d[./-]\d\d[./-]\d{{4}}(?!\d)|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d|\d{{9}}(?!\d)|\d{{12}})"
+    rf"\(?0[1-9](?:{GAP}(?!{ADDRESS}|{DATE})\d){{7,10}}{END}",
+    rf"{START}[6-9](?:\d\d[ -]\d\d|\d[ -]\d{{3}})[ -]\d\d[ -]\d\d{END}",
+    rf"(?<=\b(?iu:{PHONE_WORDS})[.:]{{0,2}} {{0,2}})(?!{ADDRESS}|{DATE})\(?\d(?:{GAP}(?!{ADDRESS}|{DATE})\d){{5,11}}{END}"))
+PHONE = rf"(?=[+(\d])(?:{INTERNATIONAL}|{NATIONAL})"
+#: What comes before the digits that a phone's pseudonym changes: country code or leading zero, and one digit more.
+PHONE_HEAD = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+              r"|\(?0|1(?=[ .-]))?[ .(/-]*\d")
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ANY = "|".join((MAIL, PHONE, SOCIAL, ADDRESS, DATE, CARD))
 
@@ -57,7 +75,7 @@ def _characters(value: Column) -> Column:
     return F.filter(F.split(value, ""), lambda c: c != "")
 
 
-def _permuted_characters(value: Column, kind: str, key: str, fixed: int = 0) -> Column:
+def _permuted_characters(value: Column, kind: str, key: str, fixed: Column | int = 0) -> Column:
     """Letters and digits permuted within their class, but for the first ``fixed`` digits; the rest stays in place."""
     code = lambda c: F.when(c.between("0", "9"), F.ascii(c) - 48).when(
         c.between("a", "z"), F.ascii(c) - 97).when(c.between("A", "Z"), F.ascii(c) - 65)
@@ -96,6 +114,15 @@ def _card(value: Column, key: str) -> Column:
     return F.when(luhn_sum(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0, new).otherwise(value)
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _phone(value: Column, key: str) -> Column:
+    """A number of the same country; with and without country code it gets the same digits."""
+    return _permuted_characters(value, "phone", key, fixed=F.char_length(_digits(F.regexp_extract(value, PHONE_HEAD, 0))))
+
+
 def _date(value: Column, key: str) -> Column:
     """A date in the range; impossible and later dates stay as they are."""
     day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DATE).cast("date"))
@@ -113,11 +140,12 @@ def _address(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str = KEY) -> Column:
     """The pseudonym of one match of ``ANY``."""
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    size = F.char_length(_digits(value))
     return (F.when(value.contains("@"), F.concat(_permuted_characters(name, "mail", key), F.lit("@"), host))
-            .when(value.startswith("+"), _permuted_characters(value, "phone", key, fixed=2))
             .when(value.rlike(f"^(?:{SOCIAL})$"), _permuted_characters(value, "social", key))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+            .when(value.startswith("+") | (size < F.when(value.startswith("00"), 15).otherwise(13)), _phone(value, key))
             .otherwise(_card(value, key)))
 
 
