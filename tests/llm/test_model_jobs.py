@@ -76,6 +76,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[4].endswith("@mail.example.com") and new[4][2] == "." and new[6][4] == "-"
 
 
+def test_cards_beside_other_numbers(spark):
+    """The cards are the well-known numbers for trials."""
+    card, other = "4111 1111 1111 1111", "378282246310005"
+    texts = [f"{card} 123", f"{card.replace(' ', '')} 12/27", f"no 7 {card}", f"12 2027 {card} 123 {other} 4", f"{card} {card}",
+             f"{card} 2nd", f"{card.replace(' ', '-')}-123", f"room 204 415-555-2671 {card}"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate([card, other, *texts])], "k long, text string")
+    clean = [r["clean"] for r in pseudonyms.with_pseudonyms(rows).orderBy("row.k").select("clean").collect()]
+    new, new_other = clean[:2]
+    assert new != card and new_other != other
+    expected = [t.replace(card, new).replace(other, new_other).replace(card.replace(" ", ""), new.replace(" ", "")).replace(
+        card.replace(" ", "-"), new.replace(" ", "-")) for t in texts]
+    assert clean[2:-1] == expected[:-1]
+    assert clean[-1].endswith(new) and "555-2671" not in clean[-1]
+
+
 def test_phone_numbers_as_people_write_them(spark):
     """All numbers are made up."""
     phones = ["+1 (017) 555-7713", "+1 (415) 555-2671", "(415) 555-2671", "415-555-2671", "415.555.2671", "1-415-555-2671",

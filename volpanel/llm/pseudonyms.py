@@ -46,8 +46,12 @@ PHONE = rf"(?=[+(\d])(?:{INTERNATIONAL}|{NATIONAL})"
 #: What comes before the digits that a phone's pseudonym changes: country code or leading zero, and one digit more.
 PHONE_HEAD = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
               r"|\(?0|1(?=[ .-]))?[ .(/-]*\d")
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-ANY = "|".join((MAIL, PHONE, SOCIAL, ADDRESS, DATE, CARD))
+#: Thirteen to nineteen digits from the start of a group of digits; any groups at their end may be other numbers.
+CARD_START, CARD_END = r"(?:(?<![\w-])|(?<=[ -]\d{1,19}[ -])|(?<=(?<![\w-])\d{1,19}[ -]))", r"(?:(?![\w-])|(?=[ -]\d))"
+CARD = rf"{CARD_START}(?=(\d(?:[ -]?\d){{12,18}}{CARD_END}))"
+#: How cards are printed: in one piece, in fours, or as 4-6-5 and 4-6-4.
+PRINTED_CARD = r"^(?:\d+|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})$"
+OTHERS = "|".join((PHONE, SOCIAL, ADDRESS, DATE))
 
 
 def permuted(values: Column, radixes: Column, kind: str, key: str) -> Column:
@@ -99,6 +103,10 @@ def _permuted_characters(value: Column, kind: str, key: str, fixed: Column | int
     return let(_characters(value), rewritten)
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def luhn_sum(digits: Column) -> Column:
     """The Luhn checksum of a string of digits; card numbers have a multiple of ten."""
     backwards = F.transform(_characters(F.reverse(digits)), lambda d: d.cast("int"))
@@ -106,16 +114,46 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d)
 
 
-def _card(value: Column, key: str) -> Column:
-    """A valid card number with the same first digit and separators; others stay as they are."""
-    body, last = F.substring(value, F.lit(1), F.char_length(value) - 1), F.lit("0")
-    new = let(_permuted_characters(body, "card", key, fixed=1), lambda moved: F.concat(
-        moved, F.pmod(-luhn_sum(F.regexp_replace(F.concat(moved, last), "[^0-9]", "")), F.lit(10)).cast("string")))
-    return F.when(luhn_sum(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0, new).otherwise(value)
+def card_numbers(text: Column) -> Column:
+    """The runs of digits in a text that pass the Luhn check, longest first.
 
+    A run may begin and end at any space or hyphen, so that a security code, a
+    date or a count beside a card doesn't hide it.  A run that only passes by
+    chance, together with a part of a card as it is printed, is left out.
+    """
+    ends = F.array(*[F.lit(rf"^\d(?:[ -]?\d){{{n - 1}}}{CARD_END}") for n in range(13, 20)])
+    runs = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(CARD), 1), lambda longest: F.transform(
+        ends, lambda end: F.regexp_substr(longest, end)))))
+    valid = F.filter(runs, lambda run: run.isNotNull() & (luhn_sum(_digits(run)) % 10 == 0))
 
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
+    def chosen(cards: Column) -> Column:
+        printed = F.filter(cards, lambda run: run.rlike(PRINTED_CARD))
+        whole = F.filter(cards, lambda run: run.rlike(PRINTED_CARD) | ~F.exists(
+            printed, lambda card: run.contains(F.substring(card, 1, 4))))
+        return F.transform(F.sort_array(F.transform(whole, lambda run: F.struct(F.char_length(run), run.alias("run"))), False),
+                           lambda sized: sized["run"])
+
+    return let(valid, chosen)
+
+
+def personal_pattern(text: Column) -> Column:
+    """A pattern for the personal data of this text; its card numbers, which no pattern can validate, stand in it.
+
+    Digits grouped unlike a card count as one only where nothing else begins.
+    """
+    def either(cards: Column) -> Column:
+        return F.concat(F.lit(r"(?<!\w)(?:"), F.array_join(F.array_append(cards, F.lit("(?!)")), "|"), F.lit(r")(?!\w)"))
+
+    return let(card_numbers(text), lambda cards: F.concat_ws(
+        "|", F.lit(MAIL), either(F.filter(cards, lambda run: run.rlike(PRINTED_CARD))), F.lit(OTHERS),
+        either(F.filter(cards, lambda run: ~run.rlike(PRINTED_CARD)))))
+
+
+def _card(value: Column, key: str) -> Column:
+    """A valid card number with the same first digit and separators."""
+    body, last = F.substring(value, F.lit(1), F.char_length(value) - 1), F.lit("0")
+    return let(_permuted_characters(body, "card", key, fixed=1), lambda moved: F.concat(
+        moved, F.pmod(-luhn_sum(_digits(F.concat(moved, last))), F.lit(10)).cast("string")))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -138,7 +176,7 @@ def _address(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str = KEY) -> Column:
-    """The pseudonym of one match of ``ANY``."""
+    """The pseudonym of one match of a text's ``personal_pattern``."""
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     size = F.char_length(_digits(value))
     return (F.when(value.contains("@"), F.concat(_permuted_characters(name, "mail", key), F.lit("@"), host))
@@ -154,7 +192,7 @@ def with_pseudonyms(documents: DataFrame, text: str = "text", key: str = KEY) ->
 
     A null text stays null.
     """
-    parts = segments(F.col(text), ANY)
+    parts = let(personal_pattern(F.col(text)), lambda pattern: segments(F.col(text), pattern))
     may_have = F.col(text).rlike(r"@|\d\D?\d")
     return documents.select(F.struct("*").alias("row"), F.when(may_have, parts).alias("parts")).select(
         "row", F.when(F.size("parts") > 1, joined(F.col("parts"), lambda v: pseudonym(v, key))).otherwise(F.col(f"row.{text}")).alias("clean"),
