@@ -55,6 +55,19 @@ def test_secrets_are_masked_and_names_are_not(spark, forest):
         (1, "use [secret] here", 17), (2, f"see {name}", 5), (3, None, None), (4, "", 0)]
 
 
+def test_assigned_secrets_of_any_length_and_characters(spark, forest):
+    """All passwords are made up."""
+    secret = {"password=Winter2024!": "password=[secret]", "DB_PASSWORD=hunter": "DB_PASSWORD=[secret]",
+              "pwd: 'a b;c#1' end": "pwd: '[secret]' end", '{"token": "kqzwhvbt"}': '{"token": "[secret]"}',
+              "log in with password=Xy.7$k-p, then": "log in with password=[secret], then", "Passwort: 483920.": "Passwort: [secret].",
+              "secret_key = \"tr0ub4dor&3\"": "secret_key = \"[secret]\""}
+    plain = ["password=None", "password=${DB_PASSWORD}", "token = get_token()", "password=[secret] and", "the secret: never give up",
+             "x = Winter2024!", "a token of thanks"]
+    rows = spark.createDataFrame([(t,) for t in [*secret, *plain]], "text string")
+    found = {r["text"]: r["clean"] for r in secrets.scanned(rows, forest).select("row.text", "clean").collect()}
+    assert found == secret | {t: t for t in plain}
+
+
 def luhn_valid(digits):
     values = [int(d) for d in digits][::-1]
     return (sum(values[0::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0

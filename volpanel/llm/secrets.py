@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
 Any long run of letters and digits may be a key, a password, a checksum or a
-name.  A forest tells them apart by the candidate's length, its changes between
+name, and so may whatever is assigned to a word like "password", of any length
+and characters.  A forest tells them apart by the candidate's length, its changes between
 letters and digits, how much of it dictionary words cover, whether it lies in a
 path, and the words beside it.  It is trained from labelled findings.  Its trees
 become one Spark expression, so scanning and masking are a plain projection.
@@ -19,14 +20,24 @@ from pyspark.sql import functions as F
 from volpanel.llm.spans import segments
 from volpanel.llm.tables import let, read_documents
 
-#: Sixteen or more letters, digits and joining marks, with a digit and a letter among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
 MASK = "[secret]"
 TREES, DEPTH, SEED = 25, 6, 17
 #: Characters before and after a candidate that count as its neighbourhood.
 BEFORE, AFTER = 32, 16
 
-CREDENTIAL_WORDS = "pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|bearer|credential"
+CREDENTIAL_WORDS = ("pass(word|wort|wd|phrase)?|pwd|kennwort|mot de passe|contraseña|secret([_-]?key)?|token|api[_-]?key|"
+                    "access[_-]?key|auth|bearer|credential")
+#: Sixteen or more letters, digits and joining marks, with a digit and a letter among them.
+LONG_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
+#: What is assigned to a credential word: up to the closing quote, or to white space without the marks that end a clause.
+#: The first, short look back spares most places the long one.
+_TO_WORD = rf"(?<=(?iu:{CREDENTIAL_WORDS})s?[\"']?\s{{0,2}}[:=]{{1,3}}>?\s{{0,2}}"
+ASSIGNED = (r"(?<=[:=>\s\"'])(?<=[:=>]\s{0,2}[\"']?)(?:"
+            rf"{_TO_WORD}\")[^\"\n]++(?=\")|{_TO_WORD}')[^'\n]++(?=')|{_TO_WORD}[\"']?)[^\s\"':=>](?:\S*[^\s\"',;.)\]}}])?)")
+CANDIDATE = f"{ASSIGNED}|{LONG_RUN}"
+#: Values that stand for a secret or fetch it: names of types and constants, references, calls and masks.
+STAND_IN = (r"^(?i:null|none|nil|true|false|undefined|string|str|text|bytes|int|required|optional|yes|no|x+|\*+|\.+)$"
+            r"|^(?:[<\[{]|\$[{(A-Z]|%[A-Z(])|^[A-Za-z_][\w.]*[(\[]|^[a-z_]+(?:\.[A-Za-z_]+)+$")
 CHECKSUM_WORDS = "commit|revision|sha-?[0-9]*|md5|checksum|digest|hash|etag|uuid|build|version|file|id"
 DICTIONARY = (
     "about account admin after application archive backup before build cache class client cloud code commit "
@@ -39,7 +50,8 @@ DICTIONARY = (
     "schema search section server service session setting share site size source stage start state static status "
     "store stream string style summary support system table task temp template test text theme thread time title "
     "tool type update upload user util value version video view window work write").split()
-FEATURES = ("length", "runs", "distinct", "digits", "dictionary", "separators", "in_path", "credential", "checksum")
+FEATURES = ("length", "runs", "distinct", "digits", "dictionary", "separators", "in_path", "credential", "checksum",
+            "stand_in", "prose")
 
 
 def finding_features(before: Column, value: Column, after: Column) -> Column:
@@ -56,14 +68,17 @@ def finding_features(before: Column, value: Column, after: Column) -> Column:
         share("[/_-]"),
         (left.rlike(r"[/\\.:]$") | right.rlike(r"^[/\\]|^\.\w")).cast("double"),
         left.rlike(rf"({CREDENTIAL_WORDS})\W*$").cast("double"),
-        left.rlike(rf"\b({CHECKSUM_WORDS})\W*$").cast("double"))
+        left.rlike(rf"\b({CHECKSUM_WORDS})\W*$").cast("double"),
+        value.rlike(STAND_IN).cast("double"),
+        (left.rlike(r":\s+$") & value.rlike(r"^[\p{L}'’-]+$") & right.rlike(r"^,? \p{L}")).cast("double"))
 
 
 def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """(before, value, after, label): made-up findings of known kinds, 1 for secrets.
 
     Kinds are cloud keys, service tokens and assigned passwords against
-    checksums, commits, identifiers, file paths and dashed ids.
+    checksums, commits, identifiers, file paths, dashed ids, stand-ins for
+    secrets and sentences that go on after a word like "secret".
     """
     n = F.col("id")
 
@@ -80,6 +95,10 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     prose = ["in the ", "and then ", "for ", "", "see ", "la casa de ", "und das ", "pour le "]
     assigned = ["password=", "passwd: ", "token = \"", "secret=", "api_key: ", "auth_token=", "access_key = "]
     summed = ["commit ", "sha256:", "md5 ", "checksum ", "etag: ", "revision ", "build ", "hash "]
+    given = ["password=", "passwd=", "pwd = ", "secret=\"", "token = \"", "api_key: \"", "password:", "auth_token='"]
+    told = ["the password: ", "a secret: ", "one more token: ", "das passwort: ", "la contraseña: "]
+    stand_ins = ["None", "null", "true", "string", "required", "<password>", "${PASSWORD}", "$(pass show mail)", "[secret]", "[secret",
+                 "{{ token }}", "********", "os.environ[\"TOKEN\"]", "getpass()", "request.token", "self.password", "xxxx"]
     word, other = one_of(DICTIONARY, 1), one_of(DICTIONARY, 2)
     digits = F.pmod(F.xxhash64(n, F.lit(3)), F.lit(9999)).cast("string")
     kinds = [
@@ -95,11 +114,20 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (one_of(prose, 22), F.concat_ws("_", word, other, word, digits), 0),
         (one_of(["/usr/", "src/", "https://host.example/", "./"], 23), F.concat_ws("/", word, other, F.concat(word, digits)), 0),
         (one_of(prose + ["id "], 24), F.concat_ws("-", *[drawn(hexadecimal, k, 25 + k) for k in (8, 4, 4, 4, 12)]), 0),
+        (one_of(given + assigned, 50), F.concat(F.initcap(word), digits, drawn("!?#$%&*+.-", 1, 51)), 1),
+        (one_of(given, 52), F.substring(drawn(mixed[:52], 20, 53), F.lit(1), F.pmod(F.xxhash64(n, F.lit(54)), F.lit(17)).cast("int") + 4), 1),
+        (one_of(given + assigned, 55), drawn(mixed + "!?#$%&*+.-_@/", 11, 56), 1),
+        (one_of(given, 57), F.concat(word, F.when(n % 2 == 0, other).otherwise("")), 1),
+        (one_of(given + assigned, 58), drawn("0123456789", 6, 59), 1),
+        (one_of(given + assigned, 60), one_of(stand_ins, 61), 0),
+        (one_of(told, 62), word, 0),
     ]
     kind = F.pmod(n, F.lit(len(kinds)))
     pick = lambda field: F.get(F.array(*[k[field] if field < 2 else F.lit(k[field]) for k in kinds]), kind.cast("int"))
     return spark.range(0, rows, 1, 2).select(
-        pick(0).alias("before"), pick(1).alias("value"), one_of([" and", ".", "\" in", "\n", ", which"], 40).alias("after"),
+        pick(0).alias("before"), pick(1).alias("value"),
+        F.when(kind == len(kinds) - 1, one_of([" of the", " and", ", which"], 41)).otherwise(
+            one_of([" and", ".", "\" in", "\n", ", which"], 40)).alias("after"),
         pick(2).cast("double").alias("label"))
 
 
