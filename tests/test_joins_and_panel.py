@@ -11,7 +11,7 @@ import random
 from pyspark.sql import functions as F
 
 from volpanel.operators.joins import asof_join, join_market_indices
-from volpanel.operators.panel import head_tail, sample_symbol_keys, slice_panel
+from volpanel.operators.panel import head_tail, sample_symbol_keys, slice_panel, slice_rows
 from volpanel.operators.ranking import top_k_per_group
 from volpanel.operators.resample import weekly_resample
 
@@ -83,6 +83,15 @@ def test_weekly_resample_sunday_weeks(spark):
     assert got[D(2024, 1, 14)].max_gap == 8
 
 
+def test_slice_rows_counts_within_each_symbol(spark):
+    df = spark.createDataFrame([("A", k) for k in (5, 3, 1, 2, 4)] + [("B", 1), ("B", 2)], "act_symbol string, date int")
+    rows = lambda *at: sorted(tuple(r) for r in slice_rows(df, *at).collect())
+    assert rows(1, 2) == [("A", 2), ("A", 3), ("B", 2)]
+    assert rows(-3, 2) == [("A", 3), ("A", 4), ("B", 1)]
+    assert rows(-2, 9) == [("A", 4), ("A", 5), ("B", 1), ("B", 2)]
+    assert rows(0, 0) == rows(7, 2) == []
+
+
 def test_head_tail_short_history_appears_whole(spark):
     rows = [("A", D(2020, 1, d), float(d)) for d in range(1, 10)] + [("B", D(2020, 1, 1), 1.0)]
     df = spark.createDataFrame(rows, "act_symbol string, date date, close double")
