@@ -61,7 +61,7 @@ def test_assigned_secrets_of_any_length_and_characters(spark, forest):
               "pwd: 'a b;c#1' end": "pwd: '[secret]' end", '{"token": "kqzwhvbt"}': '{"token": "[secret]"}',
               "log in with password=Xy.7$k-p, then": "log in with password=[secret], then", "Passwort: 483920.": "Passwort: [secret].",
               "secret_key = \"tr0ub4dor&3\"": "secret_key = \"[secret]\""}
-    plain = ["password=None", "password=${DB_PASSWORD}", "token = get_token()", "password=[secret] and", "the secret: never give up",
+    plain = ["password=None", "password=${DB_PASSWORD}", "token = get_token()", "password=[secret] and", "the secret: never give up", "secret: it was told",
              "x = Winter2024!", "a token of thanks"]
     rows = spark.createDataFrame([(t,) for t in [*secret, *plain]], "text string")
     found = {r["text"]: r["clean"] for r in secrets.scanned(rows, forest).select("row.text", "clean").collect()}

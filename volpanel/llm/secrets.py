@@ -120,7 +120,8 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (one_of(given, 57), F.concat(word, F.when(n % 2 == 0, other).otherwise("")), 1),
         (one_of(given + assigned, 58), drawn("0123456789", 6, 59), 1),
         (one_of(given + assigned, 60), one_of(stand_ins, 61), 0),
-        (one_of(told, 62), word, 0),
+        (one_of(told, 62), F.when(n % 2 == 0, word).otherwise(F.substring(
+            drawn(mixed[26:52], 12, 63), F.lit(1), F.pmod(F.xxhash64(n, F.lit(64)), F.lit(12)).cast("int") + 1)), 0),
     ]
     kind = F.pmod(n, F.lit(len(kinds)))
     pick = lambda field: F.get(F.array(*[k[field] if field < 2 else F.lit(k[field]) for k in kinds]), kind.cast("int"))
