@@ -40,7 +40,7 @@ SAMPLE_WORDS = 100_000
 #: Words in a leaf of a task's own tree.
 LEAF_WORDS = 12
 #: Pairs that a task compares at a time.
-PAIRS = 2_000_000
+PAIRS = 500_000
 #: Different words that a task counts before it passes them on.
 COUNTED = 500_000
 #: a to z, then the code points U+00C0 to U+00FF.
@@ -154,31 +154,44 @@ class KdTree:
 
 # -- neighbours ---------------------------------------------------------------------
 
-def one_letter_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether each row of ``a`` becomes that of ``b`` by replacing one letter, or by deleting one if it is longer."""
-    if a.shape[1] == b.shape[1]:
-        return (a != b).sum(axis=1) == 1
+def packed(letters: np.ndarray) -> np.ndarray:
+    """Eight letters to a number: a column for each word, with as many rows as its letters need."""
+    room = -letters.shape[1] % 8
+    return np.ascontiguousarray(np.pad(letters, ((0, 0), (0, room))).view("<u8").T)
+
+
+def one_replaced(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the ``packed`` words of each column differ in one letter."""
+    low = np.uint64(0x7F7F7F7F7F7F7F7F)
+    # Letters are under 128, so adding 127 sets the high bit of just those that differ.
+    return np.bitwise_count(((a ^ b) + low) & ~low).sum(axis=0) == 1
+
+
+def one_deleted(longer: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each row of ``longer`` becomes that of ``b`` when it loses one letter."""
     # The first letters agree up to the deleted one, the others are one place further on.
-    head = np.logical_and.accumulate(a[:, :-1] == b, axis=1)
-    tail = np.logical_and.accumulate((a[:, 1:] == b)[:, ::-1], axis=1)[:, ::-1]
-    ones = np.ones((len(a), 1), bool)
+    head = np.logical_and.accumulate(longer[:, :-1] == b, axis=1)
+    tail = np.logical_and.accumulate((longer[:, 1:] == b)[:, ::-1], axis=1)[:, ::-1]
+    ones = np.ones((len(b), 1), bool)
     return (np.hstack([ones, head]) & np.hstack([tail, ones])).any(axis=1)
 
 
 def neighbours(tree: KdTree, residents: np.ndarray, visitors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(visitor, resident) rows one letter apart; visitors are as long as the residents or one letter longer."""
-    distance = 2 if residents.shape[1] == visitors.shape[1] else 1
+    alike = residents.shape[1] == visitors.shape[1]
+    packed_residents, packed_visitors = packed(residents), packed(visitors)
     sizes = np.array([len(x) for x in tree.leaves])
     members, starts = np.concatenate(tree.leaves), np.cumsum(sizes) - sizes
     for low in range(0, len(visitors), 20_000):
-        row, leaf = tree.near(letter_counts(visitors[low:low + 20_000]), distance)
+        row, leaf = tree.near(letter_counts(visitors[low:low + 20_000]), 2 if alike else 1)
         ends = np.cumsum(sizes[leaf])
         cuts = np.searchsorted(ends, np.arange(PAIRS, ends[-1] if len(ends) else 0, PAIRS), "right")
         for rows, leaves in zip(np.split(row + low, cuts), np.split(leaf, cuts)):
             n = sizes[leaves]
             visitor = np.repeat(rows, n)
             resident = members[np.arange(n.sum()) + np.repeat(starts[leaves] - np.cumsum(n) + n, n)]
-            near = one_letter_apart(visitors[visitor], residents[resident])
+            near = (one_replaced(packed_visitors[:, visitor], packed_residents[:, resident]) if alike
+                    else one_deleted(visitors[visitor], residents[resident]))
             yield visitor[near], resident[near]
 
 
