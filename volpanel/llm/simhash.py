@@ -184,11 +184,9 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     rows = documents.select(F.struct(F.col(key), body.alias("body")).alias("id"), F.col(text).alias("text"))
     prints = keep_table(with_fingerprints(rows, "id"), "prints")
     firsts = grouped(prints, "id").select(F.col("component_id").alias("id")).distinct()
-    chosen = firsts.select(F.col(f"id.{key}").alias("chosen_key"), F.col("id.body").alias("chosen_body"))
-    tagged = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), body.alias("body"))
-    kept = tagged.join(chosen, F.col("key").eqNullSafe(F.col("chosen_key")) & (F.col("body") == F.col("chosen_body")),
-                       "left_semi")
-    return kept.dropDuplicates(["key", "body"]).select("row.*")
+    # One column to join on and to drop equal rows by, so that the texts move once.
+    tagged = documents.select(F.struct("*").alias("row"), F.struct(F.col(key), body.alias("body")).alias("id"))
+    return tagged.join(firsts, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
