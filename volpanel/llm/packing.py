@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from volpanel.llm.encoder import worker_encoder
 from volpanel.llm.tables import keep_table, read_documents, text_of
@@ -34,12 +35,12 @@ PARTITION_PIECES = 50_000
 
 
 def token_pieces(documents: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS, end: int = END_ID,
-                 key: str = "doc_id", text: str = "text") -> DataFrame:
+                 key: str = "doc_id", text: str = "text", id_bytes: int = 4) -> DataFrame:
     """Each text's ids with the end id, in pieces of at most ``capacity``: (key, piece, start, length, ids).
 
     Only longer documents are cut; their first piece takes the remainder, the
-    others are full.  ``ids`` holds little-endian unsigned 32-bit numbers.  A
-    null text is empty and gives the end id alone.
+    others are full.  ``ids`` holds little-endian unsigned numbers of
+    ``id_bytes`` bytes.  A null text is empty and gives the end id alone.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
@@ -48,7 +49,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = SEQUENCE
         for batch in batches:
             for part in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
                 ids, starts = encoder.encode(part["_text"].to_pylist())
-                ids, sizes = ids.astype("<u4"), np.diff(starts)
+                ids, sizes = ids.astype(f"<u{id_bytes}"), np.diff(starts)
                 pieces = -(-sizes // capacity)
                 row = np.repeat(np.arange(len(sizes)), pieces)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -159,10 +160,16 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
 
 
 def packed_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Training sequences of ``documents``: each piece's ids and its place (sequence_id, offset)."""
+    """Training sequences of ``documents``: each piece's ids and its place (sequence_id, offset).
+
+    ``ids`` holds little-endian unsigned numbers, of 16 bits for vocabularies
+    of up to 65,536 ids and of 32 bits for larger ones.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(tokenizer, encoding="utf-8") as file:
-        return pack(token_pieces(documents, file.read()))
+        definition = file.read()
+    id_bytes = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
+    return pack(token_pieces(documents, definition, id_bytes=id_bytes))
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
