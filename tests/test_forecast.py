@@ -154,3 +154,54 @@ def test_model_store_round_trip(spark, trained, features, scratch_dir):
         r.act_symbol for r in models.folds.collect())
     with pytest.raises(model_store.NoBundleError):
         model_store.load_bundle(spark, store, "no_such_bundle")
+
+
+# -- forecasts ahead, walk-forward training and a model per cluster --------------------
+
+def test_only_rows_with_an_open_outcome_are_left(spark):
+    rows = [("A", 1.0, None, None), ("B", 1.0, 0.5, None), ("C", None, None, None), ("D", math.nan, None, 2.0)]
+    df = spark.createDataFrame(rows, "act_symbol string, x double, YZVol_30_future double, YZVol_10_future double")
+    assert sorted(r.act_symbol for r in fc.unknown_outcomes(df).collect()) == ["A", "D"]
+
+
+def test_walk_forward_trains_on_known_outcomes_only(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    days = [dt.date(2019, 6, 1) + dt.timedelta(days=7 * k) for k in range(150)]
+    bars = spark.createDataFrame([(s, d) for s in "ABC" for d in days], "act_symbol string, date date")
+    outcomes = fc.outcome_dates(bars, 5)
+    known = {(r.act_symbol, r.date): r.known_on for r in outcomes.collect()}
+    assert known["A", days[0]] == days[5] and known["B", days[-5]] is None
+    rows = [(s, d, float(rng.normal()), float(d.year), float(d.year) + 0.1 * k) for k, s in enumerate("ABC") for d in days[10:]]
+    features = spark.createDataFrame(rows + rows[:1], "act_symbol string, date date, x double, YZVol_10 double, YZVol_30_future double")
+    features = features.withColumn("YZVol_30_future", F.col("YZVol_30_future") / 100)
+    trained = []
+    fit = fc.Pipeline.fit
+    monkeypatch.setattr(fc.Pipeline, "fit", lambda self, df: trained.append(df.agg(F.max("known_on"), F.count(F.lit(1))).first()) or fit(self, df))
+    table = fc.walk_forward_table(features, outcomes).cache()
+    got = sorted(fc.walk_forward(table, FAST).collect())
+    used = [*rows, rows[0]]
+    years = sorted({r[1].year for r in used})
+    expected = [(y, sum(known[r[0], r[1]] is not None and known[r[0], r[1]] < dt.date(y, 1, 1) for r in used), sum(r[1].year == y for r in used)) for y in years]
+    assert [(r.test_year, r.train_rows, r.test_rows) for r in got] == [e for e in expected if e[1]]
+    assert len(got) < len(years)                                 # nothing was known before the first year
+    last_known = {n: day for day, n in trained}
+    assert all(last_known[r.train_rows] < dt.date(r.test_year, 1, 1) for r in got)
+    for r in got:
+        errors = [x[3] - x[4] / 100 for x in used if x[1].year == r.test_year]
+        assert math.isclose(r.baseline_rmse, math.sqrt(sum(e * e for e in errors) / len(errors)))
+
+
+def test_each_cluster_has_its_own_models(spark, features, trained, scratch_dir):
+    from volpanel.plans.forecast import compare_by_cluster
+
+    models = trained[0] if isinstance(trained, tuple) else trained
+    symbol = F.substring("act_symbol", 4, 2).cast("int")
+    usable = features.where(symbol < 9).where(fc.usable_target(fc.TARGET))
+    rows = usable.withColumn("cluster", F.when(symbol == 8, 5).when(symbol < 4, -1).otherwise(0))
+    store = f"{scratch_dir}/cluster-store"
+    got = {r.cluster: r for r in compare_by_cluster(rows, models, store, FAST).collect()}
+    assert {c: (r.symbols, r.test_rows) for c, r in got.items()} == {-1: (4, 160), 0: (4, 160), 5: (1, 40)}
+    assert got[5].cluster_rmse is None and got[5].cluster_wins is None and got[5].pooled_rmse > 0
+    assert all(got[c].cluster_wins == (got[c].cluster_rmse < got[c].pooled_rmse) for c in (-1, 0))
+    own = model_store.load_bundle(spark, f"{store}/cluster_-1")
+    assert {r.act_symbol for r in own.folds.collect()} == {f"SYM0{k}" for k in range(4)}

@@ -80,3 +80,35 @@ def quantile_from_sorted(arr: Column, n: int, q: float) -> Column:
         return lower
     upper = F.element_at(arr, lo + 2)
     return lower + (upper - lower) * F.lit(frac)
+
+
+#: Coefficients of Hart's rational approximation of the normal distribution's tail, highest power first.
+NORMAL_TAIL = (
+    (3.52624965998911e-02, 0.700383064443688, 6.37396220353165, 33.912866078383, 112.079291497871, 221.213596169931,
+     220.206867912376),
+    (8.83883476483184e-02, 1.75566716318264, 16.064177579207, 86.7807322029461, 296.564248779674, 637.333633378831,
+     793.826512519948, 440.413735824752))
+
+
+def normal_cdf(x: Column | str) -> Column:
+    """The standard normal distribution function, within 1e-14 of the exact value.
+
+    Beyond 7.07 standard deviations a continued fraction takes over.  Null gives null and NaN gives NaN.
+    """
+    x = col_(x)
+    size = F.abs(x)
+
+    def polynomial(coefficients: tuple[float, ...]) -> Column:
+        value = F.lit(coefficients[0])
+        for c in coefficients[1:]:
+            value = value * size + F.lit(c)
+        return value
+
+    fraction = size + 0.65
+    for k in (4, 3, 2, 1):
+        fraction = size + F.lit(float(k)) / fraction
+    density = F.exp(-size * size / 2)
+    above, below = NORMAL_TAIL
+    tail = (F.when(F.isnan(x), x).when(size < 7.07106781186547, density * polynomial(above) / polynomial(below))
+            .when(size < 38, density / fraction / math.sqrt(2 * math.pi)).when(size >= 38, 0.0))
+    return F.when(x > 0, 1 - tail).otherwise(tail)

@@ -299,3 +299,62 @@ def top_feature_sets(imp: DataFrame, n: int = 15) -> DataFrame:
             .unionByName(only_1.select(F.lit("only_1").alias("set_name"), "feature"))
             .unionByName(only_2.select(F.lit("only_2").alias("set_name"), "feature"))
             .unionByName(either.select(F.lit("either").alias("set_name"), "feature")))
+
+
+# -- rows that lie ahead, and training on the past only -------------------------------
+
+def unknown_outcomes(rows: DataFrame, target: str = TARGET) -> DataFrame:
+    """Rows whose target isn't known yet while all that isn't about the future is."""
+    filled = F.lit(True)
+    for c in rows.columns:
+        if "_future" not in c:
+            filled = filled & F.col(c).isNotNull()
+    return rows.where(F.col(target).isNull() & filled)
+
+
+def outcome_dates(bars: DataFrame, bars_ahead: int = 30) -> DataFrame:
+    """(act_symbol, date, known_on): the date of the symbol's ``bars_ahead``-th later bar, null if there is none."""
+    by_date = Window.partitionBy("act_symbol").orderBy("date")
+    return bars.select("act_symbol", "date", F.lead("date", bars_ahead).over(by_date).alias("known_on"))
+
+
+def walk_forward_table(features: DataFrame, outcomes: DataFrame, target: str = TARGET, cap: float | None = TARGET_CAP,
+                       baseline: str = "YZVol_10") -> DataFrame:
+    """Usable rows as ``walk_forward`` takes them: test_year, known_on, label, baseline and the sanitized features."""
+    inputs = model_feature_columns(features.columns, target)
+    return features.where(usable_target(target, cap)).join(outcomes, ["act_symbol", "date"]).select(
+        F.year("date").alias("test_year"), "known_on", F.col(target).cast("double").alias("label"),
+        F.col(baseline).alias("baseline"), *[sanitized(c).alias(c) for c in inputs])
+
+
+def walk_forward(table: DataFrame, params: dict | None = None, at_once: int = 4) -> DataFrame:
+    """Forecast errors of each calendar year by a model trained on what was known before it.
+
+    A row trains the model of a year if its outcome was known before the year
+    began.  Years without such rows are left out.  The models are independent, so
+    ``at_once`` of them are fitted at the same time; only their trees and one
+    row per year reach the driver.
+    """
+    inputs = [c for c in table.columns if c not in ("test_year", "known_on", "label", "baseline")]
+    pipeline = gbt_pipeline(inputs, params)
+    years = [r["test_year"] for r in table.select("test_year").distinct().orderBy("test_year").collect()]
+    past = [F.col("known_on") < F.make_date(F.lit(y), F.lit(1), F.lit(1)) for y in years]
+    sizes = table.agg(*[F.count_if(known) for known in past]).first() if years else []
+
+    def scored(year: int, known: Column, size: int) -> DataFrame:
+        model = pipeline.fit(table.where(known))
+        return model.transform(table.where(F.col("test_year") == year)).select(
+            "test_year", F.lit(size).cast("long").alias("train_rows"), "label", "baseline", "volatility_pred")
+
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        tested = list(pool.map(lambda x: scored(*x), [x for x in zip(years, past, sizes) if x[2]]))
+    rows = table.select("test_year", F.lit(0).cast("long").alias("train_rows"), "label", "baseline",
+                        F.lit(0.0).alias("volatility_pred")).limit(0)
+    for more in tested:
+        rows = rows.unionByName(more)
+    error, plain = F.col("volatility_pred") - F.col("label"), F.col("baseline") - F.col("label")
+    sums = rows.groupBy("test_year", "train_rows").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae"),
+        F.var_pop("label").alias("variance"), F.avg(plain * plain).alias("baseline_mse"))
+    return sums.select("test_year", "train_rows", "test_rows", F.sqrt("mse").alias("rmse"), "mae",
+                       (1 - ieee_div("mse", "variance")).alias("r2"), F.sqrt("baseline_mse").alias("baseline_rmse"))

@@ -80,18 +80,22 @@ def head_tail(df: DataFrame, n: int = 5) -> DataFrame:
     return head.unionByName(tail)
 
 
-def slice_rows(df: DataFrame, offset: int, n: int) -> DataFrame:
+def slice_rows(df: DataFrame, offset: int, n: int, position: str | None = None) -> DataFrame:
     """``n`` rows of each symbol by date, after its first ``offset`` ones.
 
     A negative offset counts from the symbol's last row, so (-3, 2) gives the
     third and second last.  Where the history ends earlier, there are fewer rows.
+    ``position`` names a column for each row's place, which comes first: from 0
+    for the first row, or from -1 backwards for the last if the offset is negative.
     """
     if n < 0:
         raise ValueError("n must not be negative")
     order = F.col("date").asc() if offset >= 0 else F.col("date").desc()
     row = F.row_number().over(Window.partitionBy("act_symbol").orderBy(order))
     first, last = (offset + 1, offset + n) if offset >= 0 else (1 - offset - n, -offset)
-    return df.withColumn("_row", row).where(F.col("_row").between(first, last)).drop("_row")
+    place = (F.col("_row") - 1 if offset >= 0 else -F.col("_row")).cast("int")
+    return df.withColumn("_row", row).where(F.col("_row").between(first, last)).select(
+        *([place.alias(position)] if position else []), *df.columns)
 
 
 def panel_stats(df: DataFrame, stage: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _multiplier_by_stacking(rows: DataFrame, factors: DataFrame, keep: list[str]
             .where(F.col("_kind") == 0).drop("_kind", "_factor", "_tag"))
 
 
-def _multiplier_by_lookup(bars: DataFrame, factors: DataFrame) -> DataFrame:
+def multiplier_by_lookup(bars: DataFrame, factors: DataFrame) -> DataFrame:
     """Attach ``multiplier``: the cumulative factor of the symbol's first split after the bar's date."""
     steps = cumulative_split_factor(factors).groupBy("act_symbol").agg(
         F.sort_array(F.collect_list(F.struct("ex_date", "cumulative_factor"))).alias("_steps"))
@@ -129,4 +129,4 @@ def adjust_splits(bars: DataFrame, splits: DataFrame, unique_keys: bool = False,
     if unique_keys or collapse_copies:
         with_m = _multiplier_by_stacking(bars, factors, bars.columns, partitions, collapse_copies)
         return _apply_multiplier(with_m)
-    return _apply_multiplier(_multiplier_by_lookup(bars, factors))
+    return _apply_multiplier(multiplier_by_lookup(bars, factors))

@@ -56,14 +56,19 @@ def indicator_panel(bars: DataFrame, splits: DataFrame, groups: Iterable[str],
     return add_indicators(complete_bars(bars, splits), groups, windows)
 
 
-def market_features(bars: DataFrame, splits: DataFrame, index_history: DataFrame,
-                    windows: Iterable[int] = WINDOWS) -> DataFrame:
-    """The model-ready feature table: bars, indicators and index columns, no nulls."""
+def feature_rows(bars: DataFrame, splits: DataFrame, index_history: DataFrame,
+                 windows: Iterable[int] = WINDOWS) -> DataFrame:
+    """Bars, indicators and index columns of every complete bar, with nulls where a value isn't known."""
     windows = tuple(windows)
     indicators = add_indicators(complete_bars(bars, splits), CORE_GROUPS, windows).select(
         *feature_columns(windows))
-    with_indices = join_market_indices(indicators, index_series_long(index_history))
-    return drop_null_rows(with_indices)
+    return join_market_indices(indicators, index_series_long(index_history))
+
+
+def market_features(bars: DataFrame, splits: DataFrame, index_history: DataFrame,
+                    windows: Iterable[int] = WINDOWS) -> DataFrame:
+    """The model-ready feature table: bars, indicators and index columns, no nulls."""
+    return drop_null_rows(feature_rows(bars, splits, index_history, windows))
 
 
 def load_complete_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +79,9 @@ def load_market_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of the market tables in ``folder``."""
     return market_features(read_daily_bars(spark, folder), read_stock_splits(spark, folder),
                            read_index_history(spark, folder))
+
+
+def load_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """``feature_rows`` of the market tables in ``folder``."""
+    return feature_rows(read_daily_bars(spark, folder), read_stock_splits(spark, folder),
+                        read_index_history(spark, folder))

@@ -25,15 +25,23 @@ from volpanel.functions.quantiles import exact_quantiles
 from volpanel.operators import evaluation as ev
 from volpanel.operators import forecast as fc
 from volpanel.operators.cleaning import usable_target
+from volpanel.operators.overview import security_overview
 from volpanel.operators.panel import sample_symbols
-from volpanel.plans.features import load_market_features
+from volpanel.operators.options import fair_values
+from volpanel.plans.clusters import volatility_clusters
+from volpanel.plans.features import load_complete_bars, load_feature_rows, load_market_features
 from volpanel.session import checkpoint
 from volpanel.sources import model_store
 from volpanel.sources.export import export_tables
+from volpanel.plans.market import split_adjusted_bars
+from volpanel.sources.market import (read_daily_bars, read_option_chain, read_securities,
+                                     read_volatility_history)
 
 log = logging.getLogger(__name__)
 
 TARGET = fc.TARGET
+#: Trading days in a year, to turn daily volatility into annual.
+YEAR_DAYS = 252
 
 
 @dataclass
@@ -151,6 +159,75 @@ def paired_forecast_predictions(spark, folder):
     return fc.predict_paired(trained.models, trained.features)
 
 
+def future_volatility_forecasts(spark, folder):
+    """Forecasts for each symbol's newest bars, whose outcome isn't known yet: act_symbol, date, fold, YZVol_30, volatility_pred.
+
+    The models are those of ``train``; each symbol is scored by the one that
+    never saw it, and symbols in neither fold are left out.
+    """
+    newest = fc.unknown_outcomes(load_feature_rows(spark, folder))
+    return fc.predict_paired(train(spark, folder).models, newest, carry=True).select(
+        "act_symbol", "date", "fold", "row.YZVol_30", "volatility_pred")
+
+
+def walk_forward_evaluation(spark, folder, params: dict | None = None):
+    """Errors of each calendar year's forecasts by a model trained on what was known before it."""
+    outcomes = fc.outcome_dates(load_complete_bars(spark, folder))
+    return fc.walk_forward(checkpoint(fc.walk_forward_table(load_market_features(spark, folder), outcomes)), params)
+
+
+def cluster_forecasters(spark, folder, store: str | None = None, params: dict | None = None):
+    """A pair of models for each cluster of symbols, beside the pair trained on all symbols.
+
+    Each cluster's bundle, with the folds of its symbols, is saved in a model store of its
+    own, ``cluster_<number>`` under ``store``.  Noise (-1) is a cluster too.  A cluster
+    with one symbol can't be split, so its own error is null.
+    """
+    trained = train(spark, folder)
+    clusters = checkpoint(volatility_clusters(spark, folder).select("act_symbol", "cluster"))
+    rows = checkpoint(trained.features.where(usable_target(TARGET, fc.TARGET_CAP)).join(clusters, "act_symbol"))
+    return compare_by_cluster(rows, trained.models, store or f"{model_store.default_store(spark)}_clusters", params)
+
+
+def compare_by_cluster(rows: DataFrame, pooled: fc.PairedModels, store: str, params: dict | None = None) -> DataFrame:
+    """Train, save and test a pair of models for each ``cluster`` of the feature ``rows``; see ``cluster_forecasters``."""
+    def squared_error(scored: DataFrame, name: str) -> DataFrame:
+        error = F.col("volatility_pred") - F.col(f"row.{TARGET}")
+        return scored.groupBy("row.cluster").agg(F.sqrt(F.avg(error * error)).alias(name))
+
+    own = None
+    for cluster in [r["cluster"] for r in rows.select("cluster").distinct().orderBy("cluster").collect()]:
+        members = rows.where(F.col("cluster") == cluster)
+        folds = checkpoint(fc.assign_folds(members))
+        table = checkpoint(fc.training_table(members, folds, pooled.feature_cols))
+        models = fc.fit_paired(table, folds, pooled.feature_cols, params=params)
+        model_store.save_bundle(rows.sparkSession, models, f"{store}/cluster_{cluster}")
+        scored = fc.predict_paired(models, members, carry=True)
+        own = scored if own is None else own.unionByName(scored)
+    sizes = rows.groupBy("cluster").agg(F.countDistinct("act_symbol").alias("symbols"), F.count(F.lit(1)).alias("test_rows"))
+    against = squared_error(fc.predict_paired(pooled, rows, carry=True), "pooled_rmse")
+    result = sizes.join(against, "cluster", "left")
+    result = (result.withColumn("cluster_rmse", F.lit(None).cast("double")) if own is None
+              else result.join(squared_error(own, "cluster_rmse"), "cluster", "left"))
+    return result.select("cluster", "symbols", "test_rows", "cluster_rmse", "pooled_rmse",
+                         (F.col("cluster_rmse") < F.col("pooled_rmse")).alias("cluster_wins"))
+
+
+def option_fair_values(spark, folder):
+    """Each option quote beside its Black-Scholes value at the forecast volatility of its underlying."""
+    closes = read_daily_bars(spark, folder).where("close > 0").groupBy("act_symbol", "date").agg(F.max("close").alias("spot"))
+    yearly = F.greatest(F.lit(0.0), F.avg("volatility_pred")) * (YEAR_DAYS ** 0.5)
+    forecasts = paired_forecast_predictions(spark, folder).groupBy("act_symbol", "date").agg(yearly.alias("forecast_vol"))
+    return fair_values(read_option_chain(spark, folder), closes.join(forecasts, ["act_symbol", "date"]))
+
+
+def symbol_overview(spark, folder):
+    """Dashboard profile of each listed security: price, year range, volatility, IV rank, cluster and newest forecast."""
+    return security_overview(read_securities(spark, folder), split_adjusted_bars(spark, folder),
+                             read_volatility_history(spark, folder), volatility_clusters(spark, folder),
+                             future_volatility_forecasts(spark, folder))
+
+
 def regression_metrics(spark, folder):
     """n, RMSE, MAE and R² of the cross-fold forecasts per model and pooled."""
     return fc.regression_metrics(_test_scores(train(spark, folder)))

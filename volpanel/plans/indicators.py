@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from volpanel.operators.indicators import WINDOWS
 from volpanel.operators.cleaning import drop_copies
 from volpanel.operators.joins import asof_join, join_market_indices
+from volpanel.operators.returns import correlations
 from volpanel.plans.features import indicator_panel, load_complete_bars, load_market_features
 from volpanel.sources.indices import index_series_long
 from volpanel.sources.market import (read_daily_bars, read_index_history, read_stock_splits,
@@ -39,6 +40,11 @@ def log_returns(spark, folder):
     return indicator_job(spark, folder, ["log_returns"], ["close", "log_returns"])
 
 
+def return_correlations(spark, folder):
+    """Covariance and correlation of the daily log returns of every pair of complete symbols."""
+    return correlations(log_returns(spark, folder))
+
+
 def yang_zhang_volatility(spark, folder):
     """Rolling Yang-Zhang style volatility and its value n rows ahead (the forecast target)."""
     return indicator_job(spark, folder, ["yz"], _per_window(["YZVol_{n}", "YZVol_{n}_future"]))

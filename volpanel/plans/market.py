@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from volpanel.operators.cleaning import drop_copies, report_symbol_counts
 from volpanel.operators.joins import asof_join
-from volpanel.operators.options import chain_summary, nth_contract
-from volpanel.operators.panel import head_tail, panel_stats, sample_symbols, slice_panel
-from volpanel.operators.resample import weekly_resample
+from volpanel.operators.options import chain_summary, nth_contract, volatility_surface
+from volpanel.operators.panel import head_tail, panel_stats, sample_symbols, slice_panel, slice_rows
+from volpanel.operators.resample import gapfree_weeks, weekly_resample
+from volpanel.operators.returns import total_returns
 from volpanel.operators.splits import adjust_splits
 from volpanel.operators import splits as split_ops
 from volpanel.plans.features import complete_bars
@@ -110,6 +111,17 @@ def panel_head_tail(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
         "end", "position", "date", "act_symbol", "open", "high", "low", "close", "volume")
 
 
+def panel_offset_slice(spark: SparkSession, folder: str, offset: int = 150, n: int = 10) -> DataFrame:
+    """``n`` bars of each symbol from position ``offset`` (from 0) by date, copies removed."""
+    bars = src.read_daily_bars(spark, folder).repartition("act_symbol").dropDuplicates()
+    return slice_rows(bars, offset, n, position="position")
+
+
+def total_return_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily return of each symbol with dividends reinvested, and its running index."""
+    return total_returns(split_adjusted_bars(spark, folder), src.read_dividends(spark, folder), src.read_stock_splits(spark, folder))
+
+
 # -- irregular series ---------------------------------------------------------
 
 def asof_volatility_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +144,16 @@ def weekly_volatility_resample(spark: SparkSession, folder: str) -> DataFrame:
                                        "max_gap", "observations")
 
 
+def gapfree_weekly_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly adjusted close, volume, historical and implied volatility per symbol without missing weeks."""
+    return gapfree_weeks(src.read_volatility_history(spark, folder), split_adjusted_bars(spark, folder))
+
+
+def implied_volatility_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Implied volatility by expiration and strike, relative to the price and to the at-the-money level."""
+    return volatility_surface(src.read_option_chain(spark, folder), src.read_daily_bars(spark, folder))
+
+
 def option_chain_nth_contract(spark: SparkSession, folder: str, index: int = 10) -> DataFrame:
     """The eleventh listed contract of each underlying's chain on each quote date."""
     return nth_contract(src.read_option_chain(spark, folder), index)
