@@ -34,7 +34,7 @@ def test_cuts_are_optimal(spark):
     for shard_count in (2, 3, 5):
         sizes = rng.integers(1, 60, 23).tolist()
         groups = spark.createDataFrame([(s, k, int(sum(sizes[:k + 1]))) for k, s in enumerate(sizes)], "bytes long, first long, end long")
-        ends = shards.smallest_capacity_cuts(groups, shard_count)
+        ends = shards.even_cuts(groups, shard_count)
         largest = max(b - a for a, b in zip([0, *ends], ends))
 
         def needed(capacity):

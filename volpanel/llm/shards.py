@@ -1,9 +1,12 @@
 """Cutting an ordered table into shards of nearly equal size without splitting a group.
 
 Rows are put in order of their group's key, and the shards are contiguous runs
-of whole groups.  The cuts are the ones whose largest shard is smallest: the
-search narrows the least capacity for which a greedy fill (give each shard as
+of whole groups.  No other cuts have a smaller largest shard: the search
+narrows the least capacity for which a greedy fill (give each shard as
 many further groups as fit) needs no more than the given number of shards.
+Within that capacity the cuts are then placed so that the other shards are near
+equal too: a group larger than a fair share gets a shard of its own, and what lies
+before, between and after such groups is cut evenly.
 The groups stay a distributed table of running totals; one aggregate finds the
 next cut for many candidate capacities at once, so only sums reach the driver.
 """
@@ -47,24 +50,61 @@ def _greedy_cuts(groups: DataFrame, capacities: list[int], shards: int, total: i
     return cuts
 
 
-def smallest_capacity_cuts(groups: DataFrame, shards: int) -> list[int]:
-    """Ends (in bytes) of the shards for the least capacity that suffices."""
-    total, largest = groups.agg(F.max("end"), F.max("bytes")).first()
-    if not total:
-        return []
+def smallest_capacity(groups: DataFrame, shards: int, total: int, largest: int) -> int:
+    """The least capacity for which ``shards`` shards hold all groups."""
     # A greedy shard is left with less room than one group, so this much always suffices.
     low, high = max(-(-total // shards), largest) - 1, -(-total // shards) + largest
-    best: list[int] = []
-    while high - low > 1 or not best:
+    known = False
+    while high - low > 1 or not known:
         step = max(1, (high - low) // (CAPACITIES_PER_PASS - 1))
-        tried = sorted({low + 1, *range(low + 1, high, step), high} if not best
+        tried = sorted({low + 1, *range(low + 1, high, step), high} if not known
                        else set(range(low + step, high, step)))
         cuts = _greedy_cuts(groups, tried, shards, total)
         fits = [c for c in tried if cuts[c][-1] == total]
         if fits:
-            high, best = fits[0], cuts[fits[0]]
+            high, known = fits[0], True
         low = max([low, *(c for c in tried if c < high)])
-    return best[1:]
+    return high
+
+
+def _even_step(start: int, total: int, shards: int, large: list[tuple[int, int]]) -> float:
+    """Where the next of ``shards`` shards from ``start`` on should end; ``large`` lists (start, end) of large groups."""
+    ahead = sorted((x for x in large if x[0] >= start), key=lambda x: x[0] - x[1])
+    rest, free = total - start, shards
+    alone = []
+    for group in ahead:
+        if free > 1 and (group[1] - group[0]) * free > rest:
+            alone.append(group)
+            rest, free = rest - (group[1] - group[0]), free - 1
+    first = min(alone, default=(total, total))
+    stretch = first[0] - start
+    if not stretch:
+        return first[1]
+    later = int(rest > stretch)
+    return start + stretch / max(1, min(free - later, round(stretch * free / rest)))
+
+
+def even_cuts(groups: DataFrame, shards: int) -> list[int]:
+    """Ends (in bytes) of near equal shards, none of them above the least capacity that suffices."""
+    total, largest = groups.agg(F.max("end"), F.max("bytes")).first()
+    if not total:
+        return []
+    capacity = smallest_capacity(groups, shards, total, largest)
+    # Groups above a fair share: fewer than shards.
+    large = [(r["end"] - r["bytes"], r["end"]) for r in groups.where(F.col("bytes") * shards > total).collect()]
+    # The least end of each shard that lets the others hold the rest.
+    least = [total]
+    for _ in range(shards - 1):
+        enough = least[-1] - capacity
+        least.append(0 if enough <= 0 else groups.where(F.col("end") >= enough).agg(F.min("end")).first()[0])
+    cuts = [0]
+    for k, low in enumerate(reversed(least[1:])):
+        target = _even_step(cuts[-1], total, shards - k, large)
+        end, allowed = F.col("end"), F.col("end").between(max(low, cuts[-1] + 1), cuts[-1] + capacity)
+        near = groups.where(allowed).agg(F.max(F.when(end <= target, end)), F.min(F.when(end > target, end))).first()
+        cuts.append(min((e for e in near if e is not None), key=lambda e: abs(e - target), default=cuts[-1]))
+    return [*cuts[1:], total]
+
 
 
 def assign_shards(rows: DataFrame, group: str, size: str, shards: int) -> DataFrame:
@@ -87,7 +127,7 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int) -> DataFr
                          "shard-rows")
     groups = keep_table(_running_totals(ordered).repartitionByRange("end").sortWithinPartitions("end"),
                         "shard-groups")
-    cuts = smallest_capacity_cuts(groups, shards)
+    cuts = even_cuts(groups, shards)
     starts = groups.agg(*[F.min(F.when(F.col("end") > cut, F.col("first"))) for cut in [0, *cuts[:-1]]]).first()
     starts = [s for s in starts if s is not None]
     offsets = partition_offsets(ordered, "position", F.lit(1)).cache()
