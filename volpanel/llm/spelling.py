@@ -38,7 +38,7 @@ CELL_WORDS = 20_000
 #: Words that the upper levels of the trees are fitted on, on average.
 SAMPLE_WORDS = 100_000
 #: Words in a leaf of a task's own tree.
-LEAF_WORDS = 12
+LEAF_WORDS = 24
 #: Pairs that a task compares at a time.
 PAIRS = 500_000
 #: Different words that a task counts before it passes them on.
@@ -164,7 +164,8 @@ def one_replaced(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the ``packed`` words of each column differ in one letter."""
     low = np.uint64(0x7F7F7F7F7F7F7F7F)
     # Letters are under 128, so adding 127 sets the high bit of just those that differ.
-    return np.bitwise_count(((a ^ b) + low) & ~low).sum(axis=0) == 1
+    changed = np.bitwise_count(((a ^ b) + low) & ~low)
+    return (changed[0] if len(changed) == 1 else changed.sum(axis=0)) == 1
 
 
 def one_deleted(longer: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -180,6 +181,9 @@ def neighbours(tree: KdTree, residents: np.ndarray, visitors: np.ndarray) -> Ite
     """(visitor, resident) rows one letter apart; visitors are as long as the residents or one letter longer."""
     alike = residents.shape[1] == visitors.shape[1]
     packed_residents, packed_visitors = packed(residents), packed(visitors)
+    # A deletion leaves one half as it is, which tells nearly all other pairs by a single number.
+    half = min(residents.shape[1] // 2, 8)
+    heads, tails = ([packed(x[:, part])[0] for x in (visitors, residents)] for part in (slice(half), slice(-half, None)))
     sizes = np.array([len(x) for x in tree.leaves])
     members, starts = np.concatenate(tree.leaves), np.cumsum(sizes) - sizes
     for low in range(0, len(visitors), 20_000):
@@ -190,8 +194,12 @@ def neighbours(tree: KdTree, residents: np.ndarray, visitors: np.ndarray) -> Ite
             n = sizes[leaves]
             visitor = np.repeat(rows, n)
             resident = members[np.arange(n.sum()) + np.repeat(starts[leaves] - np.cumsum(n) + n, n)]
-            near = (one_replaced(packed_visitors[:, visitor], packed_residents[:, resident]) if alike
-                    else one_deleted(visitors[visitor], residents[resident]))
+            if alike:
+                near = one_replaced(packed_visitors[:, visitor], packed_residents[:, resident])
+            else:
+                some = (heads[0][visitor] == heads[1][resident]) | (tails[0][visitor] == tails[1][resident])
+                visitor, resident = visitor[some], resident[some]
+                near = one_deleted(visitors[visitor], residents[resident])
             yield visitor[near], resident[near]
 
 
