@@ -6,7 +6,9 @@ number of sequences where it can't be beaten.  Full sequences stay.  Partitions
 above their bound exchange the documents of all their other sequences, certified
 ones only those of sequences at most half full, and best-fit decreasing runs
 again on what was exchanged.  This goes on until the total equals the bound for
-the whole corpus or a single partition has packed the rest.
+the whole corpus, a single partition has packed the rest, or a round has left over
+nine tenths of its pieces in sequences that would be exchanged again, as further
+rounds then gain next to nothing.
 """
 
 from __future__ import annotations
