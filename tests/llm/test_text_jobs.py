@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 from volpanel.llm import multiset, packing, pieces, quality, shards, simhash, tokenfile
+from volpanel.llm.encoder import WordEncoder
 
 
 def by_id(df):
@@ -151,6 +153,20 @@ def test_token_file_round_trip(spark, corpus, texts):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", [tokenfile.TOKENIZER_FILE, packing.TOKENIZER_FILE])
+def test_word_by_word_ids_are_those_of_whole_texts(name):
+    texts = ["", " ", "  a", "a  b ", "\n x", "x \u3000y", "<|endoftext|> a<|endoftext|>b", "It's 'Sun I'LL don't",
+             "\u03a3\u0391\u03a3 \u0130stanbul \u01c5 \u2167 \u00b2 \u00bd", "e\u0301te\u0301 \u00e9t\u00e9", "a\0b \x1c c", "\xa0 a",
+             "\u65e5\u672c \u8a9e", "tab\t x", "A" * 5000, "the same words", "the same words"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        definition = file.read()
+    library, own = Tokenizer.from_str(definition), WordEncoder(definition, 7)
+    for some in (texts, texts[3:8], []):
+        ids, starts = own.encode(some)
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+            library.encode(text, add_special_tokens=False).ids + [7] for text in some]
+
+
 def test_ranks_of_every_width_survive_the_coding():
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 7, 1], np.uint32)
     starts = np.array([0, 3, 3, 9])
