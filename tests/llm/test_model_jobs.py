@@ -1,6 +1,7 @@
 """Toxicity, secrets, pseudonyms, empty tables and the pipeline; all texts and secrets are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,32 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[4].endswith("@mail.example.com") and new[4][2] == "." and new[6][4] == "-"
 
 
+def test_pseudonyms_are_valid_values_of_their_kind(spark):
+    """All values are made up."""
+    social = [f"{area:03d}-{group:02d}-{serial:04d}" for area in (1, 665, 667, 899) for group in (1, 50, 99) for serial in (1, 77, 9999)]
+    invalid = ["000-12-3456", "666-12-3456", "912-12-3456", "123-00-4567", "123-45-0000", "31.02.1985"]
+    dates = ["1985-03-14", "1985-03-14T10:00:00", "14.03.1985", "03/14/1985", "14.3.1985", "14-03-1985"]
+    ibans = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]
+    values = social + invalid + dates + ibans + ["jörg.müller@web.de", "AB12 4111 1111 1111 1111"]
+    rows = spark.createDataFrame([(v, f"so {v} BIC") for v in values], "value string, text string")
+    first, again = ({r["value"]: r["clean"][3:-4] for r in pseudonyms.with_pseudonyms(rows, key="k").select("row.value", "clean").collect()}
+                    for _ in range(2))
+    assert first == again and all(first[v] == v for v in invalid)
+    new = [first[v] for v in social]
+    assert len(set(new)) == len(social) and not set(new) & set(social)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", v) for v in new)
+    year, month, day = first[dates[0]].split("-")
+    assert [first[d] for d in dates[1:]] == [f"{year}-{month}-{day}T10:00:00", f"{day}.{month}.{year}", f"{month}/{day}/{year}",
+                                             f"{day}.{month}.{year}", f"{day}-{month}-{year}"] and first[dates[0]] != dates[0]
+    for v in ibans:
+        plain = first[v].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 and plain[4:] != v.replace(" ", "")[4:]
+    assert first[ibans[0]].replace(" ", "") == first[ibans[1]] and first[ibans[0]][4::5] == " " * 5
+    name, host = first["jörg.müller@web.de"].split("@")
+    assert host == "web.de" and name[4] == "." and sum(a == b for a, b in zip(name, "jörg.müller")) < 5
+    assert first["AB12 4111 1111 1111 1111"].startswith("AB12 4") and "1111 1111" not in first["AB12 4111 1111 1111 1111"]
+
+
 def test_cards_beside_other_numbers(spark):
     """The cards are the well-known numbers for trials."""
     card, other = "4111 1111 1111 1111", "378282246310005"
@@ -110,9 +137,9 @@ def test_phone_numbers_as_people_write_them(spark):
               "+49 30 1234567", "+49 (0)30 1234567", "030 1234567", "030/1234567", "0171-1234567", "0049 30 1234567",
               "+33 1 23 45 67 89", "01 23 45 67 89", "0612345678", "+34 612 34 56 78", "612 34 56 78", "+44 20 7946 0958",
               "020 7946 0958", "+39 06 1234567", "+351 21 123 4567"]
-    others = ["01.02.2024 12:30", "10 000 000", "+20 000 000", "1,234,567,890", "0.0123456789", "ISBN 978-3-16", "1700000000", "912 345 678"]
+    others = ["10 000 000", "+20 000 000", "1,234,567,890", "0.0123456789", "ISBN 978-3-16", "1700000000", "912 345 678"]
     rows = spark.createDataFrame([(v, f"so {v} 10.20.30.40 or {v}.") for v in phones] + [(v, f"so {v} or") for v in others]
-                                 + [("named", "Teléfono: 912 345 678, call 5552671")], "value string, text string")
+                                 + [("named", "Teléfono: 912 345 678, call 5552671"), ("dated", "so 01.02.2024 12:30 or")], "value string, text string")
     found = {r["value"]: r for r in pseudonyms.with_pseudonyms(rows).select("row.value", "clean", "found").collect()}
     shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
     new = {}
@@ -122,6 +149,9 @@ def test_phone_numbers_as_people_write_them(spark):
         assert found[v]["clean"].endswith(f" or {new[v]}."), v
     assert [v for v in others if found[v]["clean"] != f"so {v} or"] == []
     assert found["named"]["found"] == 2
+    # The day is a date, not the start of a phone number: the time behind it stays.
+    assert found["dated"]["found"] == 1
+    assert re.fullmatch(r"so (?!01\.02\.2024)[0-3]\d\.[01]\d\.(?:19|20)\d\d 12:30 or", found["dated"]["clean"])
     digits = lambda v: "".join(c for c in new[v] if c.isdigit())
     assert digits("+1 (415) 555-2671")[1:] == digits("415-555-2671") == digits("1-415-555-2671")[1:]
     assert digits("+49 30 1234567")[2:] == digits("030 1234567")[1:] == digits("+49 (0)30 1234567")[3:]
