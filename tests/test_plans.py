@@ -7,6 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from volpanel.operators import clustering, evaluation, profiles
+from volpanel.operators import forecast as operators_forecast
 from volpanel.plans import clusters, forecast
 from volpanel.plans import features as fp
 from volpanel.plans import market
@@ -79,3 +81,10 @@ def test_changed_inputs_change_their_state(spark, scratch_dir):
     assert forecast._input_state(spark, folder) == before
     spark.range(1).write.mode("append").parquet(f"{folder}/stock_splits.parquet")
     assert forecast._input_state(spark, folder) != before
+
+
+def test_rolling_statistics_need_no_sliding_frames(spark, sf001):
+    """A sliding frame is aggregated anew for every row, so its cost grows with its length."""
+    plan = _plan(fp.load_market_features(spark, sf001))
+    assert "Window" in plan and "FlatMapGroupsInArrow" in plan
+    assert not re.search(r"RowFrame, -\d+, currentrow", plan)
