@@ -88,3 +88,9 @@ def test_rolling_statistics_need_no_sliding_frames(spark, sf001):
     plan = _plan(fp.load_market_features(spark, sf001))
     assert "Window" in plan and "FlatMapGroupsInArrow" in plan
     assert not re.search(r"RowFrame, -\d+, currentrow", plan)
+
+
+def test_profiles_sort_no_long_rows(spark):
+    features = spark.createDataFrame([("AAA", dt.date(2020, 1, 1), 1.0)], "act_symbol string, date date, RSI_10 double")
+    plan = _plan(profiles.symbol_profile(features, features, "2020-01-01", "2020-12-31"))
+    assert "Window" not in plan and "Expand" not in plan
