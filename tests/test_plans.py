@@ -94,3 +94,10 @@ def test_profiles_sort_no_long_rows(spark):
     features = spark.createDataFrame([("AAA", dt.date(2020, 1, 1), 1.0)], "act_symbol string, date date, RSI_10 double")
     plan = _plan(profiles.symbol_profile(features, features, "2020-01-01", "2020-12-31"))
     assert "Window" not in plan and "Expand" not in plan
+
+
+def test_predictors_are_rescaled_without_windows(spark):
+    scored = spark.createDataFrame([("AAA", dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 20.0)],
+                                   "act_symbol string, date date, close double, target double, model double, "
+                                   "YZVol_10 double, vix double")
+    assert "Window" not in _plan(evaluation.scaled_predictors(scored))
