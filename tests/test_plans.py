@@ -101,3 +101,12 @@ def test_predictors_are_rescaled_without_windows(spark):
                                    "act_symbol string, date date, close double, target double, model double, "
                                    "YZVol_10 double, vix double")
     assert "Window" not in _plan(evaluation.scaled_predictors(scored))
+
+
+def test_silhouette_sums_its_distances_once(spark):
+    points = spark.createDataFrame([(s, float(i), 0.0, 0.0) for i, s in enumerate("ABCD")],
+                                   "act_symbol string, PC1 double, PC2 double, PC3 double")
+    labels = points.select("act_symbol", F.floor(F.col("PC1") / 2).cast("int").alias("cluster"))
+    score = clustering.silhouette(points, labels)
+    assert "FlatMapGroupsInPandas" not in _plan(score)
+    assert abs(score.first()[0] - (1.5 / 2.5 + 0.5 / 1.5) / 2) < 1e-12
