@@ -110,3 +110,16 @@ def test_silhouette_sums_its_distances_once(spark):
     score = clustering.silhouette(points, labels)
     assert "FlatMapGroupsInPandas" not in _plan(score)
     assert abs(score.first()[0] - (1.5 / 2.5 + 0.5 / 1.5) / 2) < 1e-12
+
+
+def test_training_rows_lie_in_few_partitions(spark):
+    rows = spark.range(1000).repartition(100)
+    cores = spark.sparkContext.defaultParallelism
+    assert operators_forecast.packed(rows, 1000).rdd.getNumPartitions() == min(100, cores)
+    assert operators_forecast.packed(rows, 50 * operators_forecast.ROWS_PER_TASK).rdd.getNumPartitions() == max(50, cores)
+
+
+def test_a_given_feature_table_is_not_built_again(spark, monkeypatch):
+    features = spark.createDataFrame([("AAA", dt.date(2020, 1, 1), 1.0)], "act_symbol string, date date, RSI_10 double")
+    monkeypatch.setattr(clusters, "load_market_features", None)
+    assert clusters.study(spark, "unused", features=features).covered.count() == 1
