@@ -112,6 +112,13 @@ def test_silhouette_sums_its_distances_once(spark):
     assert abs(score.first()[0] - (1.5 / 2.5 + 0.5 / 1.5) / 2) < 1e-12
 
 
+def test_many_labellings_need_no_more_blocks_than_the_largest(spark):
+    rows = spark.range(300).select((F.col("id") % 30).alias("step"), F.col("id").alias("pid"))
+    assert clustering.silhouette_blocks(rows, ["step"], 10) == 1
+    assert clustering.silhouette_blocks(rows, [], 10) == 30
+    assert clustering.silhouette_blocks(rows.limit(0), [], 10) == 1
+
+
 def test_training_rows_lie_in_few_partitions(spark):
     rows = spark.range(1000).repartition(100)
     cores = spark.sparkContext.defaultParallelism
