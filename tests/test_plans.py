@@ -33,6 +33,15 @@ def test_feature_table_shuffles_bars_once(spark, sf001):
     assert len(re.findall(r"Sort \[act_symbol#\d+ ASC NULLS FIRST, date#\d+ ASC", plan)) == 1
 
 
+def test_many_bars_get_more_tasks(spark, sf001, monkeypatch):
+    """A task's share of the bars stays bounded, however many there are."""
+    bars, splits = read_daily_bars(spark, sf001), read_stock_splits(spark, sf001)
+    setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert fp.complete_bars(bars, splits).rdd.getNumPartitions() == setting
+    monkeypatch.setattr(fp, "BARS_PER_TASK", bars.count() // (3 * setting))
+    assert fp.complete_bars(bars, splits).rdd.getNumPartitions() >= 3 * setting
+
+
 def test_slice_filters_reach_the_scan(spark, sf001):
     df = market.panel_slice(spark, sf001, ["AAA", "BBB"], "2015-01-01", "2016-01-01", "left")
     plan = _plan(df)
